@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chorus.operators import enriched as en
 from chorus.operators import reports, topk, windows
+from chorus.plans import dashboard
 from chorus.sources.tables import raw_and_labels, read_table
 
 
@@ -89,3 +90,48 @@ def top_negative_keywords_job(spark: SparkSession, folder: str,
 
 def worst_products_job(spark: SparkSession, folder: str) -> DataFrame:
     return topk.worst_products(enriched_view(spark, folder))
+
+
+# Dashboard panels: as_of defaults to today, weeks to 8, all channels and sentiments.
+
+def dashboard_slice_job(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                        weeks: int = 8, source: str | None = None, sentiments=None) -> DataFrame:
+    return dashboard.dashboard_slice(enriched_view(spark, folder), as_of, weeks, source, sentiments)
+
+
+def dashboard_kpis_job(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                       weeks: int = 8, source: str | None = None) -> DataFrame:
+    return dashboard.dashboard_kpis(enriched_view(spark, folder), as_of, weeks, source)
+
+
+def sentiment_trend_series_job(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                               weeks: int = 8, source: str | None = None,
+                               sentiments=None) -> DataFrame:
+    return dashboard.sentiment_trend_series(enriched_view(spark, folder), as_of, weeks, source,
+                                            sentiments)
+
+
+def top_topics_job(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                   weeks: int = 8, source: str | None = None, sentiments=None) -> DataFrame:
+    return dashboard.top_topics(dashboard_slice_job(spark, folder, as_of, weeks, source, sentiments))
+
+
+def topic_detail_job(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                     weeks: int = 8, source: str | None = None, sentiments=None) -> DataFrame:
+    return dashboard.topic_detail(dashboard_slice_job(spark, folder, as_of, weeks, source,
+                                                      sentiments))
+
+
+def source_share_job(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                     weeks: int = 8, source: str | None = None, sentiments=None) -> DataFrame:
+    return dashboard.source_share(dashboard_slice_job(spark, folder, as_of, weeks, source,
+                                                      sentiments))
+
+
+def alert_feed_job(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    return dashboard.alert_feed(topic_spikes_job(spark, folder, as_of))
+
+
+def keyword_cloud_job(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                      weeks: int = 8, source: str | None = None) -> DataFrame:
+    return dashboard.keyword_cloud(dashboard_slice_job(spark, folder, as_of, weeks, source))
