@@ -70,4 +70,4 @@ def text_to_date(text: Column) -> Column:
         .when(us, F.regexp_extract(t, US_DATE_PATTERN, 1))
     day = F.when(iso, F.regexp_extract(t, ISO_DATE_PATTERN, 3)) \
         .when(us, F.regexp_extract(t, US_DATE_PATTERN, 2))
-    return F.try_to_date(F.concat_ws("-", year, month, day), F.lit("yyyy-M-d"))
+    return F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d")

@@ -11,10 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chorus.functions.dates import epoch_seconds_to_date, text_to_date
+from chorus.functions.text import rating_value
 from chorus.operators import enriched as en
-from chorus.operators import reports, topk, windows
+from chorus.operators import quality, reports, topk, windows
 from chorus.plans import dashboard
+from chorus.sources import exports
 from chorus.sources.tables import raw_and_labels, read_table
 
 
@@ -135,3 +139,97 @@ def alert_feed_job(spark: SparkSession, folder: str, as_of: dt.date | None = Non
 def keyword_cloud_job(spark: SparkSession, folder: str, as_of: dt.date | None = None,
                       weeks: int = 8, source: str | None = None) -> DataFrame:
     return dashboard.keyword_cloud(dashboard_slice_job(spark, folder, as_of, weeks, source))
+
+
+# Channel exports: mapping, cleaning and rule checks over the export tables.
+
+def _normalized(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return exports.canonical_only(exports.canonical_export(spark, folder, table))
+
+
+def normalize_amazon_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _normalized(spark, folder, "amazon_reviews")
+
+
+def normalize_twitter_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _normalized(spark, folder, "airline_tweets")
+
+
+def normalize_support_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _normalized(spark, folder, "support_tickets")
+
+
+def normalize_yelp_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _normalized(spark, folder, "yelp_reviews")
+
+
+def normalize_clothing_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _normalized(spark, folder, "clothing_reviews")
+
+
+def normalize_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+    return _normalized(spark, folder, "manual_feedback")
+
+
+def _distinct_cells(spark: SparkSession, folder: str, cells: dict[str, tuple[str, ...]]) -> DataFrame:
+    frames = [read_table(spark, folder, table).select(F.col(c).alias("value"))
+              for table, cols in cells.items() for c in cols]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.filter(F.col("value").isNotNull()).distinct()
+
+
+def coerce_rating_job(spark: SparkSession, folder: str) -> DataFrame:
+    cells = {"amazon_reviews": ("Score",), "support_tickets": ("customer_satisfaction_rating",),
+             "yelp_reviews": ("stars",), "clothing_reviews": ("rating",),
+             "manual_feedback": ("rating",)}
+    values = _distinct_cells(spark, folder, cells)
+    return values.select("value", rating_value(F.col("value")).alias("rating"))
+
+
+def parse_epoch_date_job(spark: SparkSession, folder: str) -> DataFrame:
+    values = _distinct_cells(spark, folder, {"amazon_reviews": ("Time",)})
+    return values.select("value", epoch_seconds_to_date(F.col("value")).alias("feedback_date"))
+
+
+def parse_text_date_job(spark: SparkSession, folder: str) -> DataFrame:
+    cells = {"support_tickets": ("date_of_purchase",), "yelp_reviews": ("date",),
+             "manual_feedback": ("feedback_date",)}
+    values = _distinct_cells(spark, folder, cells)
+    return values.select("value", text_to_date(F.col("value")).alias("feedback_date"))
+
+
+def drop_blank_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.canonical_only(quality.drop_blank_text(exports.all_canonical(spark, folder)))
+
+
+def blank_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.blank_counts(exports.all_canonical(spark, folder))
+
+
+def truncate_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.canonical_only(exports.cleaned(exports.all_canonical(spark, folder)))
+
+
+def validate_raw_job(spark: SparkSession, folder: str) -> DataFrame:
+    rows = exports.positioned(exports.cleaned(exports.all_canonical(spark, folder)))
+    return quality.validate_raw(rows).select("export", "row", "violations")
+
+
+def validate_processed_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_processed(read_table(spark, folder, "processed_feedback"))
+
+
+def duplicate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    raw, labels = raw_and_labels(spark, folder)
+    return quality.duplicate_keys(raw, labels)
+
+
+def orphan_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    raw, labels = raw_and_labels(spark, folder)
+    return quality.orphan_labels(labels, raw)
+
+
+def pending_queue_job(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
+    return quality.pending_queue(read_table(spark, folder, "raw_feedback"), k)
