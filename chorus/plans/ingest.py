@@ -181,7 +181,9 @@ def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | Non
     now = now or started
     run = batch_id("load", now)
     try:
-        checked = prepare_rows(rows)
+        # Cut the lineage once: the checked batch feeds the quarantine, the
+        # rejection check and the append.
+        checked = prepare_rows(rows).checkpoint()
         bad = F.size("violations") > 0
         rejected: list[str] = []
         if on_error == "fail":
