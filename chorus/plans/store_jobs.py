@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chorus.functions.dates import today_utc
 from chorus.operators.ordering import number_rows
-from chorus.plans import ingest, snapshots
+from chorus.plans import enrich, ingest, snapshots
 from chorus.session import work_folder
 from chorus.sources import exports
 from chorus.sources.store import FeedbackStore
@@ -76,3 +76,48 @@ def spike_alerts_job(spark: SparkSession, folder: str, store_root: str | None =
     store = seeded_store(spark, folder, store_root)
     table, _ = snapshots.spike_alerts(store, as_of or today_utc(), now or ingest.utc_now())
     return table
+
+
+# Labelling.
+
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "raw_feedback")
+
+
+def label_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.label_sentiment(_raw(spark, folder))
+
+
+def label_topic_job(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.label_topic(_raw(spark, folder))
+
+
+def extract_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.extract_keywords(_raw(spark, folder))
+
+
+def summarize_feedback_job(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.summarize_feedback(_raw(spark, folder))
+
+
+def enrich_pending_job(spark: SparkSession, folder: str, store_root: str | None = None,
+                       now: dt.datetime | None = None) -> DataFrame:
+    store = seeded_store(spark, folder, store_root)
+    appended, _, _ = enrich.enrich_pending(store, now)
+    return appended
+
+
+def enrich_with_model_job(spark: SparkSession, folder: str, store_root: str | None = None,
+                          now: dt.datetime | None = None) -> DataFrame:
+    store = seeded_store(spark, folder, store_root)
+    appended, _, _ = enrich.enrich_with_model(store, enrich.rating_model, "star-rating-baseline",
+                                              now)
+    return appended
+
+
+def run_log_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """A load of every export followed by a labelling run; the run log after."""
+    store = seeded_store(spark, folder, store_root)
+    ingest.ingest_exports(store, exports.all_canonical(spark, folder))
+    enrich.enrich_pending(store)
+    return store.run_log().orderBy("run_id")
