@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.functions.dates import today_utc
+from chorus.operators import classify, sketches
 from chorus.operators.ordering import number_rows
 from chorus.plans import enrich, ingest, snapshots
 from chorus.session import work_folder
@@ -121,3 +122,21 @@ def run_log_job(spark: SparkSession, folder: str, store_root: str | None = None)
     ingest.ingest_exports(store, exports.all_canonical(spark, folder))
     enrich.enrich_pending(store)
     return store.run_log().orderBy("run_id")
+
+
+# Learned classifiers and keyword sketches.
+
+def sentiment_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment learned from all annotated feedback, for every stored item."""
+    return classify.train_sentiment_classifier(read_table(spark, folder, "annotated_feedback"),
+                                               _raw(spark, folder))
+
+
+def topic_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A taxonomy topic learned from all annotated feedback, for every item."""
+    return classify.train_topic_classifier(read_table(spark, folder, "annotated_feedback"),
+                                           _raw(spark, folder))
+
+
+def approx_keyword_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_keyword_frequency(read_table(spark, folder, "processed_feedback"))
