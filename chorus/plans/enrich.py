@@ -103,6 +103,19 @@ def enrich_pending(store: FeedbackStore, now: dt.datetime | None = None,
     return _finish(store, label_items(pending), model_name, now, run, started, trigger, pending)
 
 
+def label_new_items(store: FeedbackStore, items: DataFrame, run: str,
+                    now: dt.datetime | None = None, model_name: str = lb.MODEL_NAME,
+                    trigger: str = "stream") -> tuple[DataFrame, int, int]:
+    """Label those of ``items`` (new stored rows) that have no label row yet,
+    as run ``run``; used by the streaming labeller for each micro-batch."""
+    started = utc_now()
+    now = now or started
+    labelled = store.labels(exclude_batch=run).select("feedback_id")
+    pending = items.select("feedback_id", "raw_text", "rating") \
+        .join(labelled, "feedback_id", "left_anti").checkpoint()
+    return _finish(store, label_items(pending), model_name, now, run, started, trigger, pending)
+
+
 BatchModel = Callable[[pd.DataFrame], pd.DataFrame]
 
 MODEL_OUTPUT = ("feedback_id long, sentiment string, sentiment_score decimal(4,3), "

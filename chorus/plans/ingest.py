@@ -167,7 +167,7 @@ def prepare_rows(rows: DataFrame) -> DataFrame:
 
 def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | None = None,
                    on_error: str = "quarantine", trigger: str = "manual",
-                   missing: list[str] | None = None) -> LoadResult:
+                   missing: list[str] | None = None, run: str | None = None) -> LoadResult:
     """Load canonical export rows into the store and log the run.
 
     ``rows`` carries ``export``, ``_file``, ``_row`` and the canonical
@@ -179,7 +179,7 @@ def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | Non
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     started = utc_now()
     now = now or started
-    run = batch_id("load", now)
+    run = run or batch_id("load", now)
     try:
         # Cut the lineage once: the checked batch feeds the quarantine, the
         # rejection check and the append.

@@ -97,6 +97,10 @@ class FeedbackStore:
         self.spark.createDataFrame([(gen,)], "gen long").write.mode("append") \
             .json(f"{self.root}/generations")
 
+    def table_path(self, table: str) -> str:
+        """Folder of a table (current generation for items and labels)."""
+        return self._table_path(table)
+
     def _table_path(self, table: str, gen: int | None = None) -> str:
         if table in _GENERATIONAL:
             return f"{self._gen_path(self.generation() if gen is None else gen)}/{table}"
