@@ -233,3 +233,12 @@ def orphan_labels_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_queue_job(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
     return quality.pending_queue(read_table(spark, folder, "raw_feedback"), k)
+
+
+def sql_views_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the report views and read one back through SQL."""
+    from chorus.plans.views import register_views
+    raw, labels = raw_and_labels(spark, folder)
+    register_views(spark, raw, labels)
+    return spark.sql("SELECT source, sum(total_feedback) AS total_feedback "
+                     "FROM vw_weekly_sentiment_trend GROUP BY source ORDER BY source")

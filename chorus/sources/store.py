@@ -54,6 +54,37 @@ def _with(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(name, dtype, True)])
 
 
+# Values a table fills in when a writer leaves a column out ("now" is the
+# write time).
+DEFAULTS = {
+    "raw_feedback": {"ingested_at": "now", "is_processed": False},
+    "processed_feedback": {"processed_at": "now", "processing_version": "v1.0"},
+    "weekly_summary": {"total_feedback": 0, "positive_count": 0, "neutral_count": 0,
+                       "negative_count": 0, "computed_at": "now"},
+    "topic_spike_alerts": {"detected_at": "now", "severity": "warning",
+                           "is_acknowledged": False},
+    "run_log": {"run_started_at": "now", "rows_ingested": 0, "rows_processed": 0,
+                "rows_failed": 0, "status": "running", "triggered_by": "manual"},
+}
+
+
+def conform(rows: DataFrame, schema: T.StructType, table: str,
+            now: dt.datetime | None = None) -> DataFrame:
+    """Rows in the table's column order and types; omitted columns get the
+    table's default (NULL where it has none)."""
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    defaults = DEFAULTS.get(table, {})
+    cols = []
+    for f in schema.fields:
+        if f.name in rows.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            value = defaults.get(f.name)
+            value = now if value == "now" else value
+            cols.append(F.lit(value).cast(f.dataType).alias(f.name))
+    return rows.select(*cols)
+
+
 def batch_id(kind: str, now: dt.datetime) -> str:
     """A run's partition id, derived from its start parameter ``now``."""
     return f"{kind}-{now.strftime('%Y%m%dT%H%M%S%f')}"
@@ -126,8 +157,7 @@ class FeedbackStore:
     def append(self, table: str, rows: DataFrame, batch: str) -> DataFrame:
         """Write ``rows`` as run ``batch`` of ``table`` (replacing an earlier
         attempt of the same run) and return them as stored."""
-        schema = _BATCHED[table]
-        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema])
+        typed = conform(rows, _BATCHED[table], table)
         self._write_batch(self._table_path(table), typed, batch)
         return self.read(table, only_batch=batch)
 

@@ -200,3 +200,20 @@ def test_new_store_is_empty(spark, scratch_dir):
     store = FeedbackStore.create(spark, os.path.join(scratch_dir, "empty"))
     assert store.raw().count() == 0 and store.labels().count() == 0
     assert store.alerts().count() == 0 and store.weekly_summary().count() == 0
+
+
+def test_defaults_fill_omitted_columns(spark):
+    from chorus.schemas import RUN_LOG
+    from chorus.sources.store import conform
+    row = spark.createDataFrame([(7,)], "run_id long")
+    got = conform(row, RUN_LOG, "run_log", NOW).first()
+    assert (got.run_started_at, got.status, got.triggered_by, got.rows_ingested) == \
+        (NOW, "running", "manual", 0)
+
+
+def test_sql_views(spark, sf_dir):
+    from chorus.plans import jobs
+    from chorus.plans.views import VIEW_NAMES
+    rows = jobs.sql_views_job(spark, sf_dir).collect()
+    assert rows and all(spark.catalog.tableExists(v) for v in VIEW_NAMES)
+    assert spark.sql("SELECT count(*) FROM vw_keyword_frequency").first()[0] > 0
