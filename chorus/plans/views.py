@@ -29,3 +29,10 @@ def register_views(spark: SparkSession, raw: DataFrame, labels: DataFrame,
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return VIEW_NAMES
+
+
+SQL_VIEWS_SQL = """
+SELECT r.source, CAST(count(*) AS BIGINT) AS total_feedback
+FROM raw_feedback r JOIN processed_feedback p ON r.feedback_id = p.feedback_id
+WHERE r.feedback_date IS NOT NULL GROUP BY r.source ORDER BY r.source
+"""

@@ -28,15 +28,16 @@ def wave_run(epoch: int) -> str:
 
 
 def stream_ingest_exports(spark: SparkSession, landing: str, store: FeedbackStore,
-                          checkpoint: str, max_files_per_trigger: int | None = None,
+                          checkpoint: str, max_files_per_trigger: int = 1000,
                           on_error: str = "quarantine", dataset: str | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Start the landing-folder load; with ``available_now`` it processes
     the files present and stops."""
     files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA) \
         .option("pathGlobFilter", "*.csv")
-    if max_files_per_trigger:
-        files = files.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # Each micro-batch hands its file names to the driver; the trigger size
+    # bounds that list.
+    files = files.option("maxFilesPerTrigger", str(max_files_per_trigger))
     listing = files.load(landing).select("path", "modificationTime")
 
     def load_wave(batch: DataFrame, epoch: int) -> None:
