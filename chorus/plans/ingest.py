@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chorus.operators.ordering import FILE_COL, ROW_COL, first_per_key, number_rows
 from chorus.operators.quality import raw_rules, violations
-from chorus.schemas import CANONICAL_COLUMNS, EXPORT_PROFILES
+from chorus.schemas import EXPORT_PROFILES
 from chorus.sources import csv as csvsrc
 from chorus.sources.exports import cleaned, positioned
 from chorus.sources.profiles import PROFILES, normalize, route_dataset
@@ -115,7 +115,6 @@ class LoadResult:
     error: str | None
     run: DataFrame
     quarantined: DataFrame
-    dropped_blank: dict[str, int] = field(default_factory=dict)
 
 
 def _export_order_file() -> F.Column:
@@ -167,7 +166,8 @@ def prepare_rows(rows: DataFrame) -> DataFrame:
 
 def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | None = None,
                    on_error: str = "quarantine", trigger: str = "manual",
-                   missing: list[str] | None = None, run: str | None = None) -> LoadResult:
+                   missing: list[str] | None = None, run: str | None = None,
+                   dry_run: bool = False) -> LoadResult | DataFrame:
     """Load canonical export rows into the store and log the run.
 
     ``rows`` carries ``export``, ``_file``, ``_row`` and the canonical
@@ -177,6 +177,9 @@ def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | Non
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
+    if dry_run:
+        # Nothing is written, not even the run log.
+        return ingest_preview(rows)
     started = utc_now()
     now = now or started
     run = run or batch_id("load", now)
@@ -224,6 +227,3 @@ def ingest_preview(rows: DataFrame, n: int = 3) -> DataFrame:
         "export", "would_insert", F.col("row").cast("int").alias("position"), "source",
         "raw_text", "rating", "feedback_date").orderBy("export", "position")
 
-
-def canonical_rows(rows: DataFrame) -> DataFrame:
-    return rows.select(*CANONICAL_COLUMNS)

@@ -93,8 +93,10 @@ def _scan(spark: SparkSession, header: tuple[str, ...], files: list[str]) -> Dat
     tagged = df.select(*[F.col(f"`{c}`") for c in header],
                        F.col("_metadata.file_path").alias(FILE_COL),
                        F.monotonically_increasing_id().alias("_id"))
+    # One row per file: bounded by the file count, so it is broadcast and a
+    # file holding most of the rows never funnels into one join task.
     first = tagged.groupBy(FILE_COL).agg(F.min("_id").alias("_first"))
-    return tagged.join(first, FILE_COL).select(
+    return tagged.join(F.broadcast(first), FILE_COL).select(
         *[na_to_null(F.col(f"`{c}`")).alias(c) for c in header], FILE_COL,
         (F.col("_id") - F.col("_first")).alias(ROW_COL))
 

@@ -217,3 +217,12 @@ def test_sql_views(spark, sf_dir):
     rows = jobs.sql_views_job(spark, sf_dir).collect()
     assert rows and all(spark.catalog.tableExists(v) for v in VIEW_NAMES)
     assert spark.sql("SELECT count(*) FROM vw_keyword_frequency").first()[0] > 0
+
+
+def test_dry_run_writes_nothing(spark, tiny_dir, store):
+    before = store.raw().count()
+    preview = ingest.ingest_exports(store, exports.all_canonical(spark, tiny_dir), NOW,
+                                    dry_run=True)
+    rows = preview.collect()
+    assert rows and all(1 <= r.position <= 3 for r in rows)
+    assert store.raw().count() == before and store.run_log().count() == 0
