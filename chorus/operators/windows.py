@@ -171,3 +171,54 @@ w AS (SELECT week_start, weekly_score,
 SELECT week_start, weekly_score, {sq.round_ratio("s", "c * 1000", 3, "DECIMAL(4,3)")} AS rolling_score
 FROM w ORDER BY week_start
 """
+
+
+def topic_share_trend(enriched: DataFrame) -> DataFrame:
+    """Each topic's weekly share of dated feedback and its change in points
+    against the topic's previous observed week."""
+    dated = enriched.filter(F.col("feedback_date").isNotNull())
+    per_topic = dated.groupBy("week_start", "topic_label").agg(F.count(F.lit(1)).alias("n"))
+    # Windows over the weekly aggregate: one row per (week, topic).
+    week_total = F.sum("n").over(Window.partitionBy("week_start"))
+    shares = per_topic.select("week_start", "topic_label", "n",
+                              pct(F.col("n"), week_total).alias("share_pct"))
+    prev = F.lag("share_pct").over(Window.partitionBy("topic_label").orderBy("week_start"))
+    return shares.select(
+        "week_start", "topic_label", F.col("n").alias("feedback_count"), "share_pct",
+        (F.col("share_pct") - prev).cast("decimal(6,2)").alias("share_change"),
+    ).orderBy(F.col("week_start").desc(), F.col("share_pct").desc(), "topic_label")
+
+
+TOPIC_SHARE_TREND_SQL = f"""
+WITH {sq.ENRICHED_CTE},
+t AS (SELECT week_start, topic_label, count(*) AS n FROM enriched
+      WHERE feedback_date IS NOT NULL GROUP BY week_start, topic_label),
+s AS (SELECT week_start, topic_label, n,
+             {sq.pct("n", "sum(n) OVER (PARTITION BY week_start)")} AS share_pct FROM t)
+SELECT week_start, topic_label, CAST(n AS BIGINT) AS feedback_count, share_pct,
+       CAST(share_pct - lag(share_pct) OVER (PARTITION BY topic_label ORDER BY week_start)
+            AS DECIMAL(6,2)) AS share_change
+FROM s ORDER BY week_start DESC, share_pct DESC, topic_label
+"""
+
+
+def product_sentiment_trend(enriched: DataFrame, min_rows: int = 5) -> DataFrame:
+    """Weekly mean score per named product, for weeks where the product has
+    at least ``min_rows`` labelled rows."""
+    named = enriched.filter(F.col("product_name").isNotNull() & F.col("feedback_date").isNotNull())
+    weekly = named.groupBy("product_name", "week_start").agg(
+        F.count(F.lit(1)).alias("review_count"),
+        exact_mean(F.col("sentiment_score"), 3, 3, "decimal(4,3)").alias("avg_score"),
+        count_where(F.col("sentiment") == "negative").alias("negative_count"))
+    return weekly.filter(F.col("review_count") >= min_rows) \
+        .orderBy("product_name", "week_start")
+
+
+PRODUCT_SENTIMENT_TREND_SQL = f"""
+WITH {sq.ENRICHED_CTE}
+SELECT product_name, week_start, CAST(count(*) AS BIGINT) AS review_count,
+       {sq.mean("sentiment_score", 3, 3, "DECIMAL(4,3)")} AS avg_score,
+       {sq.count_where("sentiment = 'negative'")} AS negative_count
+FROM enriched WHERE product_name IS NOT NULL AND feedback_date IS NOT NULL
+GROUP BY product_name, week_start HAVING count(*) >= 5 ORDER BY product_name, week_start
+"""

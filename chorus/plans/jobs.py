@@ -242,3 +242,11 @@ def sql_views_job(spark: SparkSession, folder: str) -> DataFrame:
     register_views(spark, raw, labels)
     return spark.sql("SELECT source, sum(total_feedback) AS total_feedback "
                      "FROM vw_weekly_sentiment_trend GROUP BY source ORDER BY source")
+
+
+def topic_share_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.topic_share_trend(enriched_view(spark, folder))
+
+
+def product_sentiment_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return windows.product_sentiment_trend(enriched_view(spark, folder))

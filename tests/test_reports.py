@@ -28,6 +28,8 @@ CASES = [
     (jobs.top_negative_topics_job, topk.TOP_NEGATIVE_TOPICS_SQL, True),
     (jobs.worst_products_job, topk.WORST_PRODUCTS_SQL, True),
     (jobs.feedback_enriched_job, enriched.FEEDBACK_ENRICHED_SQL, False),
+    (jobs.topic_share_trend_job, windows.TOPIC_SHARE_TREND_SQL, True),
+    (jobs.product_sentiment_trend_job, windows.PRODUCT_SENTIMENT_TREND_SQL, True),
 ]
 
 
