@@ -1,17 +1,18 @@
 """Text classifiers learned from hand-annotated feedback (Spark ML).
 
 Features are lower-cased word tokens plus word pairs, hashed into a fixed
-number of dimensions and weighted by inverse document frequency; the model
-is a multinomial logistic regression.  Training is a distributed
-aggregation over the annotated rows; prediction is a narrow transform of
-the items, so it scales with the item table and never gathers it.
+number of dimensions (term counts); the model is multinomial naive Bayes.
+Training is one distributed aggregation over the annotated rows (per-class
+term sums), and prediction is a narrow transform of the items, so it scales
+with the item table and never gathers it.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import (HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer,
+                                StringIndexer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +25,11 @@ def _pipeline(label_col: str, text_col: str) -> Pipeline:
                             gaps=False, toLowercase=True, minTokenLength=1)
     pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
     joined = SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__")
-    tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=FEATURES)
-    idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=1)
+    tf = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=FEATURES)
     index = StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc")
-    model = LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=40,
-                               regParam=0.01, elasticNetParam=0.0, family="multinomial")
-    return Pipeline(stages=[tokens, pairs, joined, tf, idf, index, model])
+    model = NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=1.0,
+                       modelType="multinomial")
+    return Pipeline(stages=[tokens, pairs, joined, tf, index, model])
 
 
 def train_text_classifier(training: DataFrame, label_col: str,
