@@ -247,8 +247,7 @@ def sentiment_share(labels: DataFrame) -> DataFrame:
 
 
 SENTIMENT_SHARE_SQL = f"""
-WITH g AS (SELECT sentiment, CAST(count(*) AS BIGINT) AS total FROM processed_feedback GROUP BY sentiment),
-t AS (SELECT count(*) AS all_rows FROM processed_feedback)
-SELECT sentiment, total, {sq.pct("total", "all_rows")} AS pct FROM g, t
+WITH g AS (SELECT sentiment, CAST(count(*) AS BIGINT) AS total FROM processed_feedback GROUP BY sentiment)
+SELECT sentiment, total, {sq.pct("total", "sum(total) OVER ()")} AS pct FROM g
 ORDER BY total DESC, sentiment
 """

@@ -62,9 +62,8 @@ def approx_keyword_frequency(labels: DataFrame, report_share: float = 0.001,
 # exact counts of the keywords at or above the midpoint share (0.075%).
 APPROX_KEYWORD_FREQUENCY_SQL = """
 WITH k AS (SELECT unnest(extracted_keywords) AS keyword FROM processed_feedback),
-c AS (SELECT keyword, count(*) AS n FROM k WHERE keyword IS NOT NULL AND length(keyword) >= 3
-      GROUP BY keyword),
-t AS (SELECT sum(n) AS total FROM c)
-SELECT keyword, CAST(n AS DOUBLE) AS frequency FROM c, t WHERE n >= 0.00075 * total
+c AS (SELECT keyword, count(*) AS n, sum(count(*)) OVER () AS total FROM k
+      WHERE keyword IS NOT NULL AND length(keyword) >= 3 GROUP BY keyword)
+SELECT keyword, CAST(n AS DOUBLE) AS frequency FROM c WHERE n >= 0.00075 * total
 ORDER BY frequency DESC, keyword
 """

@@ -279,10 +279,9 @@ def source_share_sql(as_of: dt.date, weeks: int = 8) -> str:
     return f"""
 WITH s AS ({slice_sql(as_of, weeks)}),
 c AS (SELECT CASE {cases} ELSE 'Other' END AS channel, CASE {ranks} ELSE 4 END AS rank,
-             count(*) AS n FROM s GROUP BY 1, 2),
-t AS (SELECT sum(n) AS total FROM c)
-SELECT channel, CAST(n AS BIGINT) AS feedback_count, {sq.pct("n", "total")} AS share_pct
-FROM c, t ORDER BY rank
+             count(*) AS n FROM s GROUP BY 1, 2)
+SELECT channel, CAST(n AS BIGINT) AS feedback_count, {sq.pct("n", "sum(n) OVER ()")} AS share_pct
+FROM c ORDER BY rank
 """
 
 

@@ -190,10 +190,11 @@ def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | Non
         bad = F.size("violations") > 0
         rejected: list[str] = []
         if on_error == "fail":
+            # Exports with a rule breaker append nothing; their bad rows are
+            # returned for the report, not stored.
             rejected = sorted(r.export for r in checked.filter(bad).select("export").distinct()
                               .collect())
-            quarantined = store.append("quarantine", checked.limit(0).withColumn(
-                "quarantined_at", F.lit(now)), run)
+            quarantined = checked.filter(bad)
         else:
             quarantined = store.append("quarantine", checked.filter(bad).withColumn(
                 "quarantined_at", F.lit(now)), run)
