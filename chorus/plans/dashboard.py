@@ -38,7 +38,11 @@ def dashboard_slice(enriched: DataFrame, as_of: dt.date | None = None, weeks: in
     """Rows of the ``weeks`` whole weeks before the current week."""
     start, end = _window(as_of, weeks)
     day = F.col("feedback_date")
-    rows = enriched.filter((day >= F.lit(start)) & (day < F.lit(end)))
+    # The month bounds are implied by the date bounds; they let a month-
+    # partitioned copy of the master dataset skip whole partitions.
+    months = (F.col("month_start") >= F.lit(start.replace(day=1))) & \
+        (F.col("month_start") <= F.lit(end.replace(day=1)))
+    rows = enriched.filter((day >= F.lit(start)) & (day < F.lit(end)) & months)
     if source is not None:
         rows = rows.filter(F.col("source") == source)
     chosen = tuple(SENTIMENTS if sentiments is None else sentiments)

@@ -47,3 +47,20 @@ def test_labelling_runs_no_python(spark, sf_dir):
     raw = spark.read.parquet(f"{sf_dir}/raw_feedback.parquet")
     plan = plan_of(enrich.label_items(raw))
     assert "EvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_materialized_master_dataset_prunes_months(spark, sf_dir, scratch_dir):
+    from chorus.plans import dashboard, layout
+    from chorus.operators.enriched import feedback_enriched
+    from compare import spark_rows
+    raw = spark.read.parquet(f"{sf_dir}/raw_feedback.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/processed_feedback.parquet")
+    live = feedback_enriched(raw, labels)
+    layout.write_enriched(live, f"{scratch_dir}/enriched")
+    stored = layout.read_enriched(spark, f"{scratch_dir}/enriched")
+    assert stored.columns == live.columns
+    sliced = dashboard.dashboard_slice(stored, DAY)
+    plan = plan_of(sliced)
+    assert "PartitionFilters: [isnotnull(month_start" in plan
+    assert sorted(spark_rows(sliced), key=repr) == \
+        sorted(spark_rows(dashboard.dashboard_slice(live, DAY)), key=repr)
