@@ -110,6 +110,9 @@ class FeedbackStore:
             store._write_batch(f"{store._gen_path(gen)}/{table}",
                                rows.select(*[F.col(f.name).cast(f.dataType) for f in schema]),
                                "seed")
+        for table in ("run_log", "quarantine"):
+            empty_rows = spark.createDataFrame([], _BATCHED[table])
+            store._write_batch(f"{store.root}/{table}", empty_rows, "seed")
         store._mark_generation(gen)
         return store
 

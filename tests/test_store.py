@@ -200,6 +200,7 @@ def test_new_store_is_empty(spark, scratch_dir):
     store = FeedbackStore.create(spark, os.path.join(scratch_dir, "empty"))
     assert store.raw().count() == 0 and store.labels().count() == 0
     assert store.alerts().count() == 0 and store.weekly_summary().count() == 0
+    assert store.run_log().count() == 0 and store.quarantine().count() == 0
 
 
 def test_defaults_fill_omitted_columns(spark):
