@@ -82,38 +82,33 @@ def dashboard_kpis(enriched: DataFrame, as_of: dt.date | None = None, weeks: int
     pos = F.col("sentiment") == "positive"
     neg = F.col("sentiment") == "negative"
     conf = F.when(in_s, F.col("topic_confidence"))
-    counts = rows.agg(
+    count_cols = ["n_s", "pos_s", "n_p", "pos_p", "n_l", "neg_l", "n_l2", "neg_l2",
+                  "neg_s", "conf_units", "conf_n"]
+    # One pass over the rows: every figure is a sum over a small (topic, model)
+    # table.
+    grain = rows.groupBy("topic_label", "ai_model_used").agg(
         count_where(in_s).alias("n_s"), count_where(in_s & pos).alias("pos_s"),
         count_where(in_p).alias("n_p"), count_where(in_p & pos).alias("pos_p"),
         count_where(in_l).alias("n_l"), count_where(in_l & neg).alias("neg_l"),
         count_where(in_l2).alias("n_l2"), count_where(in_l2 & neg).alias("neg_l2"),
-        F.sum(unscaled(conf, 3)).alias("conf_units"), F.count(conf).alias("conf_n"),
-    )
-    in_slice = rows.filter(in_s)
-    # Ranked picks: aggregate per topic / model first, then one ordered pick.
-    pain = in_slice.filter(neg).groupBy("topic_label").agg(F.count(F.lit(1)).alias("n")) \
-        .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("topic_label"))).alias("p"))
-    model = in_slice.filter(F.col("ai_model_used").isNotNull()).groupBy("ai_model_used") \
-        .agg(F.count(F.lit(1)).alias("n")) \
-        .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("ai_model_used"))).alias("m"))
-    # Combine the three one-row aggregates by union and a final max, no join.
-    nothing = F.lit(None)
-    count_cols = ["n_s", "pos_s", "n_p", "pos_p", "n_l", "neg_l", "n_l2", "neg_l2",
-                  "conf_units", "conf_n"]
-    a = counts.select(*count_cols, nothing.cast("string").alias("top_pain_point"),
-                      nothing.cast("long").alias("top_pain_count"),
-                      nothing.cast("string").alias("top_model"))
-    b = pain.select(*[nothing.cast("long").alias(c) for c in count_cols],
-                    F.col("p.topic_label").alias("top_pain_point"),
-                    (-F.col("p.neg_n")).cast("long").alias("top_pain_count"),
-                    nothing.cast("string").alias("top_model"))
-    c = model.select(*[nothing.cast("long").alias(c) for c in count_cols],
-                     nothing.cast("string").alias("top_pain_point"),
-                     nothing.cast("long").alias("top_pain_count"),
-                     F.col("m.ai_model_used").alias("top_model"))
-    merged = a.unionByName(b).unionByName(c).agg(
-        *[F.max(col).alias(col) for col in count_cols + ["top_pain_point", "top_pain_count",
-                                                          "top_model"]])
+        count_where(in_s & neg).alias("neg_s"),
+        F.sum(unscaled(conf, 3)).alias("conf_units"), F.count(conf).alias("conf_n"))
+    # Totals, per-topic and per-model sums in one pass over the small table:
+    # grouping_id 3 is the grand total, 1 a topic, 2 a model.
+    cubed = grain.cube("topic_label", "ai_model_used").agg(
+        *[F.sum(c).alias(c) for c in count_cols], F.grouping_id().alias("gid"))
+    gid = F.col("gid")
+    picks = cubed.agg(
+        *[F.max(F.when(gid == 3, F.col(c))).cast("long").alias(c) for c in count_cols],
+        F.min(F.when((gid == 1) & (F.col("neg_s") > 0),
+                     F.struct((-F.col("neg_s")).alias("k"), F.col("topic_label").alias("v"))))
+        .alias("pain"),
+        F.min(F.when((gid == 2) & F.col("ai_model_used").isNotNull() & (F.col("n_s") > 0),
+                     F.struct((-F.col("n_s")).alias("k"), F.col("ai_model_used").alias("v"))))
+        .alias("model"))
+    merged = picks.select(*count_cols, F.col("pain.v").alias("top_pain_point"),
+                          (-F.col("pain.k")).cast("long").alias("top_pain_count"),
+                          F.col("model.v").alias("top_model"))
     pos_rate = _rate(F.col("pos_s"), F.col("n_s"))
     neg_latest = _rate(F.col("neg_l"), F.col("n_l"))
     return merged.select(

@@ -64,3 +64,8 @@ def test_materialized_master_dataset_prunes_months(spark, sf_dir, scratch_dir):
     assert "PartitionFilters: [isnotnull(month_start" in plan
     assert sorted(spark_rows(sliced), key=repr) == \
         sorted(spark_rows(dashboard.dashboard_slice(live, DAY)), key=repr)
+
+
+def test_kpis_read_each_table_once(spark, sf_dir):
+    plan = plan_of(jobs.dashboard_kpis_job(spark, sf_dir, DAY))
+    assert plan.count("FileScan parquet") == 2
