@@ -170,30 +170,32 @@ def duplicate_keys(raw: DataFrame, labels: DataFrame,
                    summary: DataFrame | None = None) -> DataFrame:
     """Key values held by two or more rows, per check.
 
-    All checks are projected to (check, key_text) and counted in one
-    aggregation; keys with a NULL part are left out (they never repeat),
-    except the weekly summary's source, where NULL means all sources.
+    Each table is scanned once: every row emits one (check, key_text) pair
+    per check of its table, and all pairs are counted in one aggregation
+    (combined per task before the shuffle).  Keys with a NULL part never
+    repeat, except the weekly summary's source, where NULL means all sources.
     """
-    def keyed(df: DataFrame, check: str, cols: Sequence[str], null_ok: Sequence[str] = ()):
-        present = F.lit(True)
-        for c in cols:
-            if c not in null_ok:
-                present = present & F.col(c).isNotNull()
-        text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
-        return df.filter(present).select(F.lit(check).alias("check"), text.alias("key_text"))
-
-    parts = [
-        keyed(raw, "raw_feedback.feedback_id", ["feedback_id"]),
-        keyed(raw, "raw_feedback.source_source_id", ["source", "source_id"]),
-        keyed(labels, "processed_feedback.processed_id", ["processed_id"]),
-        keyed(labels, "processed_feedback.feedback_id", ["feedback_id"]),
-    ]
+    def pairs(df: DataFrame, checks: list[tuple[str, list[str], list[str]]]) -> DataFrame:
+        entries = []
+        for check, cols, null_ok in checks:
+            present = F.lit(True)
+            for c in cols:
+                if c not in null_ok:
+                    present = present & F.col(c).isNotNull()
+            text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
+                                      for c in cols])
+            entries.append(F.when(present, F.struct(F.lit(check).alias("check"),
+                                                    text.alias("key_text"))))
+        exploded = df.select(F.explode(F.array_compact(F.array(*entries))).alias("k"))
+        return exploded.select("k.check", "k.key_text")
+
+    rows = pairs(raw, [("raw_feedback.feedback_id", ["feedback_id"], []),
+                       ("raw_feedback.source_source_id", ["source", "source_id"], [])]) \
+        .unionByName(pairs(labels, [("processed_feedback.processed_id", ["processed_id"], []),
+                                    ("processed_feedback.feedback_id", ["feedback_id"], [])]))
     if summary is not None:
-        parts.append(keyed(summary, "weekly_summary.week_start_source",
-                           ["week_start", "source"], null_ok=["source"]))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+        rows = rows.unionByName(pairs(summary, [("weekly_summary.week_start_source",
+                                                 ["week_start", "source"], ["source"])]))
     return rows.groupBy("check", "key_text").agg(F.count(F.lit(1)).alias("row_count")) \
         .filter(F.col("row_count") > 1).orderBy("check", "key_text")
 
