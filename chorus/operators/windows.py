@@ -29,11 +29,15 @@ def topic_spikes(enriched: DataFrame, as_of: dt.date | None = None) -> DataFrame
     # safe below the comparison and reaches the Parquet scan.
     upto = enriched.filter(F.col("feedback_date") < F.lit(week + dt.timedelta(days=7)))
     weekly = upto.groupBy("week_start", "topic_label").agg(F.count(F.lit(1)).alias("cnt"))
-    current = weekly.filter(F.col("week_start") == F.lit(week)) \
-        .select("week_start", "topic_label", F.col("cnt").alias("current_count"))
-    previous = weekly.filter(F.col("week_start") < F.lit(week)).groupBy("topic_label") \
-        .agg(F.max_by("cnt", "week_start").alias("prev_cnt"))
-    both = current.join(previous, "topic_label", "left")
+    # One aggregation per topic over its weekly counts: this week's count and
+    # the count of the latest earlier week with rows (max by week).
+    earlier = F.when(F.col("week_start") < F.lit(week),
+                     F.struct(F.col("week_start").alias("w"), F.col("cnt").alias("c")))
+    both = weekly.groupBy("topic_label").agg(
+        F.max(F.when(F.col("week_start") == F.lit(week), F.col("cnt"))).alias("current_count"),
+        F.max(earlier).getField("c").alias("prev_cnt")) \
+        .filter(F.col("current_count").isNotNull()) \
+        .withColumn("week_start", F.lit(week))
     prev = F.coalesce(F.col("prev_cnt"), F.lit(0)).cast("long")
     rise = F.col("current_count") - F.col("previous_count")
     return both.select(

@@ -221,7 +221,8 @@ def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | Non
 def ingest_preview(rows: DataFrame, n: int = 3) -> DataFrame:
     """Dry run: per export, the rows a load would insert (before the check
     against stored items) and its first ``n`` cleaned rows."""
-    kept = positioned(cleaned(rows))
+    # Numbered once, then counted and cut from the checkpoint.
+    kept = positioned(cleaned(rows)).checkpoint()
     counts = kept.groupBy("export").agg(F.count(F.lit(1)).alias("would_insert"))
     first = kept.filter(F.col("row") <= n)
     return first.join(counts, "export").select(
