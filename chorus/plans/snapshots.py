@@ -38,21 +38,21 @@ def weekly_summary_rows(enriched: DataFrame, now: dt.datetime,
         F.sum(unscaled(F.col("sentiment_score"), 3)).alias("units"),
         F.count("sentiment_score").alias("scored"))
 
-    def level(keys: list[str]) -> DataFrame:
-        per_topic = fine.groupBy(*keys, "topic_label").agg(
-            *[F.sum(c).alias(c) for c in ("n", "pos", "neu", "neg", "units", "scored")])
-        return per_topic.groupBy(*keys).agg(
-            F.sum("n").cast("long").alias("total_feedback"),
-            F.sum("pos").cast("long").alias("positive_count"),
-            F.sum("neu").cast("long").alias("neutral_count"),
-            F.sum("neg").cast("long").alias("negative_count"),
-            F.sum("units").alias("units"), F.sum("scored").alias("scored"),
-            # most rows first, then the smallest label in code-point order
-            F.min(F.struct((-F.col("n")).alias("k"), F.col("topic_label").alias("t"))).alias("top"))
-
-    by_source = level(["week_start", "source"])
-    overall = level(["week_start"]).withColumn("source", F.lit(None).cast("string"))
-    both = by_source.unionByName(overall)
+    measures = ("n", "pos", "neu", "neg", "units", "scored")
+    # Both summary levels in one chain over the small fine table: grouping
+    # set (week, source, topic) has grouping_id 0 and (week, topic) 2, whose
+    # NULL source is the all-sources row.
+    sets = fine.cube("week_start", "source", "topic_label").agg(
+        *[F.sum(c).alias(c) for c in measures], F.grouping_id().alias("gid")) \
+        .filter(F.col("gid").isin(0, 2))
+    both = sets.groupBy("week_start", "source", "gid").agg(
+        F.sum("n").cast("long").alias("total_feedback"),
+        F.sum("pos").cast("long").alias("positive_count"),
+        F.sum("neu").cast("long").alias("neutral_count"),
+        F.sum("neg").cast("long").alias("negative_count"),
+        F.sum("units").alias("units"), F.sum("scored").alias("scored"),
+        # most rows first, then the smallest label in code-point order
+        F.min(F.struct((-F.col("n")).alias("k"), F.col("topic_label").alias("t"))).alias("top"))
     rank = F.lit(len(SOURCES) + 1)
     for i, s in reversed(list(enumerate(SOURCES, start=1))):
         rank = F.when(F.col("source") == s, i).otherwise(rank)
