@@ -92,10 +92,10 @@ STOP_WORDS = (
     "very", "were", "been", "being", "more", "much", "such", "here", "where", "while", "again",
     "once", "still", "every", "each", "other", "really", "since", "through", "same", "should",
     "does", "done", "didn't", "don't", "it's", "i'm", "i've", "can't", "won't", "isn't",
-    "wasn't", "ever", "about", "before", "under", "above", "between", "both", "few", "own",
-    "off", "why", "yet", "so", "is", "it", "my", "me", "we", "an", "at", "be", "by", "do",
-    "if", "in", "of", "on", "or", "to", "up", "as", "am", "no", "he", "us", "am", "day",
-    "days", "week", "weeks", "today", "update", "wow", "since", "far", "just", "noticed",
+    "wasn't", "ever", "before", "under", "above", "between", "both", "few", "own", "off",
+    "why", "yet", "so", "is", "it", "my", "me", "we", "an", "at", "be", "by", "do", "if", "in",
+    "of", "on", "or", "to", "up", "as", "am", "no", "he", "us", "day", "days", "week", "weeks",
+    "today", "update", "wow", "far", "noticed",
 )
 KEYWORD_COUNT = 5
 MIN_KEYWORD_CHARS = 3
