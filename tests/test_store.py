@@ -227,3 +227,14 @@ def test_dry_run_writes_nothing(spark, tiny_dir, store):
     rows = preview.collect()
     assert rows and all(1 <= r.position <= 3 for r in rows)
     assert store.raw().count() == before and store.run_log().count() == 0
+
+
+def test_unfinished_generation_is_invisible(spark, store):
+    raw_before = store.raw().count()
+    labels_before = store.labels().count()
+    # A delete that stopped after writing the next item table but before its
+    # marker: readers still see the previous, complete pair.
+    half = store.read_with_batch("raw_feedback").limit(5)
+    half.write.mode("overwrite").partitionBy("batch").parquet(
+        f"{store.root}/gen={store.generation() + 1}/raw_feedback")
+    assert store.raw().count() == raw_before and store.labels().count() == labels_before
