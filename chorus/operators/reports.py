@@ -251,3 +251,30 @@ WITH g AS (SELECT sentiment, CAST(count(*) AS BIGINT) AS total FROM processed_fe
 SELECT sentiment, total, {sq.pct("total", "sum(total) OVER ()")} AS pct FROM g
 ORDER BY total DESC, sentiment
 """
+
+
+def rating_sentiment(rating):
+    """The sentiment a star rating implies: 1-2 negative, 3 neutral, 4-5 positive."""
+    return F.when(rating < 3, "negative").when(rating < 4, "neutral").otherwise("positive")
+
+
+def model_rating_agreement(enriched: DataFrame) -> DataFrame:
+    """Per labelling model (NULL included): rated label rows, how many agree
+    with the sentiment the star rating implies, and the agreement share."""
+    rated = enriched.filter(F.col("rating").isNotNull())
+    agg = rated.groupBy("ai_model_used").agg(
+        F.count(F.lit(1)).alias("rated_rows"),
+        count_where(F.col("sentiment") == rating_sentiment(F.col("rating"))).alias("agreeing"))
+    return agg.select("ai_model_used", "rated_rows", "agreeing",
+                      pct(F.col("agreeing"), F.col("rated_rows")).alias("agreement_pct")) \
+        .orderBy(F.col("rated_rows").desc(), F.col("ai_model_used").asc_nulls_last())
+
+
+MODEL_RATING_AGREEMENT_SQL = f"""
+WITH {sq.ENRICHED_CTE},
+g AS (SELECT ai_model_used, CAST(count(*) AS BIGINT) AS rated_rows,
+             {sq.count_where("sentiment = CASE WHEN rating < 3 THEN 'negative' WHEN rating < 4 THEN 'neutral' ELSE 'positive' END")} AS agreeing
+      FROM enriched WHERE rating IS NOT NULL GROUP BY ai_model_used)
+SELECT ai_model_used, rated_rows, agreeing, {sq.pct("agreeing", "rated_rows")} AS agreement_pct
+FROM g ORDER BY rated_rows DESC, ai_model_used NULLS LAST
+"""

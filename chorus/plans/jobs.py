@@ -250,3 +250,7 @@ def topic_share_trend_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_sentiment_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return windows.product_sentiment_trend(enriched_view(spark, folder))
+
+
+def model_rating_agreement_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.model_rating_agreement(enriched_view(spark, folder))

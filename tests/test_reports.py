@@ -30,6 +30,7 @@ CASES = [
     (jobs.feedback_enriched_job, enriched.FEEDBACK_ENRICHED_SQL, False),
     (jobs.topic_share_trend_job, windows.TOPIC_SHARE_TREND_SQL, True),
     (jobs.product_sentiment_trend_job, windows.PRODUCT_SENTIMENT_TREND_SQL, True),
+    (jobs.model_rating_agreement_job, reports.MODEL_RATING_AGREEMENT_SQL, True),
 ]
 
 
