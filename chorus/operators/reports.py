@@ -278,3 +278,47 @@ g AS (SELECT ai_model_used, CAST(count(*) AS BIGINT) AS rated_rows,
 SELECT ai_model_used, rated_rows, agreeing, {sq.pct("agreeing", "rated_rows")} AS agreement_pct
 FROM g ORDER BY rated_rows DESC, ai_model_used NULLS LAST
 """
+
+
+# Age buckets for unlabelled items, by whole days behind the latest load.
+BACKLOG_BUCKETS = ((1, "under 1 day"), (7, "1 to 6 days"), (30, "7 to 29 days"))
+OLDEST_BUCKET = "30 days or more"
+
+
+def channel_response_backlog(raw: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per channel and age bucket: stored items with no label row yet.
+
+    Age is measured in whole days from the item's load to the latest load in
+    the table, so the report depends on the data, not on the clock.
+    """
+    newest = raw.agg(F.max("ingested_at")).first()[0]
+    pending = raw.select("feedback_id", "source", "ingested_at") \
+        .join(labels.select("feedback_id"), "feedback_id", "left_anti")
+    days = F.floor((F.unix_micros(F.lit(newest)) - F.unix_micros("ingested_at"))
+                   / F.lit(86_400_000_000)).cast("long")
+    bucket = F.lit(OLDEST_BUCKET)
+    order = F.lit(len(BACKLOG_BUCKETS))
+    for i, (bound, name) in reversed(list(enumerate(BACKLOG_BUCKETS))):
+        bucket = F.when(days < bound, F.lit(name)).otherwise(bucket)
+        order = F.when(days < bound, F.lit(i)).otherwise(order)
+    return pending.groupBy("source", bucket.alias("age_bucket"), order.alias("_order")) \
+        .agg(F.count(F.lit(1)).alias("pending"),
+             F.min("ingested_at").alias("oldest_ingested_at")) \
+        .orderBy("source", "_order").drop("_order")
+
+
+CHANNEL_RESPONSE_BACKLOG_SQL = """
+WITH p AS (SELECT r.source, r.ingested_at,
+             CAST(floor((epoch_us((SELECT max(ingested_at) FROM raw_feedback))
+                         - epoch_us(r.ingested_at)) / 86400000000) AS BIGINT) AS d
+      FROM raw_feedback r
+      WHERE NOT EXISTS (SELECT 1 FROM processed_feedback l WHERE l.feedback_id = r.feedback_id)),
+b AS (SELECT source, ingested_at,
+             CASE WHEN d < 1 THEN 'under 1 day' WHEN d < 7 THEN '1 to 6 days'
+                  WHEN d < 30 THEN '7 to 29 days' ELSE '30 days or more' END AS age_bucket,
+             CASE WHEN d < 1 THEN 0 WHEN d < 7 THEN 1 WHEN d < 30 THEN 2 ELSE 3 END AS o
+      FROM p)
+SELECT source, age_bucket, CAST(count(*) AS BIGINT) AS pending,
+       min(ingested_at) AS oldest_ingested_at
+FROM b GROUP BY source, age_bucket, o ORDER BY source, o
+"""

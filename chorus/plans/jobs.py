@@ -254,3 +254,8 @@ def product_sentiment_trend_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_rating_agreement_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.model_rating_agreement(enriched_view(spark, folder))
+
+
+def channel_response_backlog_job(spark: SparkSession, folder: str) -> DataFrame:
+    raw, labels = raw_and_labels(spark, folder)
+    return reports.channel_response_backlog(raw, labels)

@@ -31,6 +31,7 @@ CASES = [
     (jobs.topic_share_trend_job, windows.TOPIC_SHARE_TREND_SQL, True),
     (jobs.product_sentiment_trend_job, windows.PRODUCT_SENTIMENT_TREND_SQL, True),
     (jobs.model_rating_agreement_job, reports.MODEL_RATING_AGREEMENT_SQL, True),
+    (jobs.channel_response_backlog_job, reports.CHANNEL_RESPONSE_BACKLOG_SQL, True),
 ]
 
 
