@@ -126,8 +126,9 @@ def dashboard_kpis(enriched: DataFrame, as_of: dt.date | None = None, weeks: int
     )
 
 
-def dashboard_kpis_sql(as_of: dt.date, weeks: int = 8) -> str:
+def dashboard_kpis_sql(as_of: dt.date, weeks: int = 8, source: str | None = None) -> str:
     start, end = _window(as_of, weeks)
+    channel = "" if source is None else f" AND source = '{source}'"
     prior = start - dt.timedelta(days=7 * weeks)
     last, second_last = end - dt.timedelta(days=7), end - dt.timedelta(days=14)
     s = f"feedback_date >= DATE '{start}'"
@@ -136,7 +137,7 @@ def dashboard_kpis_sql(as_of: dt.date, weeks: int = 8) -> str:
     l2 = f"feedback_date >= DATE '{second_last}' AND feedback_date < DATE '{last}'"
     return f"""
 WITH {sq.ENRICHED_CTE},
-rows AS (SELECT * FROM enriched WHERE feedback_date >= DATE '{prior}' AND feedback_date < DATE '{end}'),
+rows AS (SELECT * FROM enriched WHERE feedback_date >= DATE '{prior}' AND feedback_date < DATE '{end}'{channel}),
 c AS (SELECT {sq.count_where(s)} AS n_s, {sq.count_where(s + " AND sentiment = 'positive'")} AS pos_s,
              {sq.count_where(p)} AS n_p, {sq.count_where(p + " AND sentiment = 'positive'")} AS pos_p,
              {sq.count_where(lw)} AS n_l, {sq.count_where(lw + " AND sentiment = 'negative'")} AS neg_l,

@@ -44,3 +44,8 @@ def test_period_must_be_supported(spark, sf_dir):
 def test_source_filter_narrows_the_slice(spark, sf_dir):
     rows = jobs.dashboard_slice_job(spark, sf_dir, DAY, source="yelp")
     assert {r.source for r in rows.select("source").distinct().collect()} == {"yelp"}
+
+
+def test_kpis_for_one_channel_match_sql(spark, sf_dir, duck):
+    df = jobs.dashboard_kpis_job(spark, sf_dir, as_of=DAY, source="yelp")
+    assert_same_rows(df, duck, db.dashboard_kpis_sql(DAY, source="yelp"))
