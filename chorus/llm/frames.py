@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chorus.session import checkpoint_root
+
 ROW = "row"
 
 
@@ -18,3 +20,12 @@ def unpacked(df: DataFrame, like: DataFrame, added: dict[str, Column] | None = N
     added = added or {}
     own = [F.col(ROW).getField(c).alias(c) for c in like.columns if c not in added]
     return df.select(*own, *[c.alias(name) for name, c in added.items()])
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """Write a table to the cluster's shared checkpoint folder and go on from there.
+
+    Later steps then neither repeat the work nor depend on any executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
