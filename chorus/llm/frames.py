@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chorus.session import checkpoint_root
 
 ROW = "row"
+GIVE_BACK = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def packed(df: DataFrame) -> Column:
@@ -25,7 +26,14 @@ def unpacked(df: DataFrame, like: DataFrame, added: dict[str, Column] | None = N
 def kept(df: DataFrame) -> DataFrame:
     """Write a table to the cluster's shared checkpoint folder and go on from there.
 
-    Later steps then neither repeat the work nor depend on any executor.
+    Later steps then neither repeat the work nor depend on any executor. The shuffle
+    files behind the table are given back at once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(GIVE_BACK, "false")
+    spark.conf.set(GIVE_BACK, "true")
+    try:
+        return df.select("*").checkpoint()  # a new query, as the setting counts when one is made
+    finally:
+        spark.conf.set(GIVE_BACK, before)
