@@ -38,6 +38,16 @@ def today_utc() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def as_utc(moment: dt.datetime) -> dt.datetime:
+    """A time with its zone; one without is UTC. Spark reads a time without a zone
+    in the zone of the machine that plans the query."""
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+
+
 def epoch_seconds_to_date(text: Column) -> Column:
     """Epoch-second text (fractions and exponents allowed) to its UTC date.
 

@@ -1,65 +1,32 @@
-"""Frequent keywords in bounded memory: mergeable summaries plus a check.
-
-Each task keeps a Misra-Gries summary of at most ``capacity`` counters
-(batches are counted exactly with pandas, merged into the summary, and the
-summary is cut back by subtracting its (capacity+1)-th largest count).  The
-per-task summaries are summed by keyword; every estimate then undercounts
-by at most N / (capacity + 1).  Keywords whose estimate could still reach
-the reporting threshold are a bounded candidate set (at most 1 / lower_share
-keywords), which is broadcast to count the candidates exactly in a second
-pass.  Memory per task is O(capacity + batch), whatever the data size.
-"""
+"""Frequent keywords in bounded memory, from the engine's frequent-items sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.operators.reports import counted_keywords
 
 
-def _summaries(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["keyword"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"keyword": summary.index.astype(str), "estimate": summary.values})
-    return run
-
-
 def approx_keyword_frequency(labels: DataFrame, report_share: float = 0.001,
-                             drop_share: float = 0.0005, capacity: int = 4000) -> DataFrame:
+                             drop_share: float = 0.0005, tracked: int = 262_144) -> DataFrame:
     """Keywords (3+ characters) holding at least ``report_share`` of all
-    counted occurrences, none below ``drop_share``, with their frequency."""
-    words = counted_keywords(labels, 3).select("keyword")
-    total = words.count()
-    if total == 0:
-        return labels.sparkSession.createDataFrame([], "keyword string, frequency double")
-    slack = total / (capacity + 1)
+    counted occurrences, none below ``drop_share``, with their estimated frequency.
+
+    Estimates are off by at most 3.5 / ``tracked`` of all occurrences.
+    """
     middle = (report_share + drop_share) / 2
-    merged = words.mapInPandas(_summaries(capacity), "keyword string, estimate long") \
-        .groupBy("keyword").agg(F.sum("estimate").alias("estimate"))
-    # A keyword reaching `middle` has an estimate of at least middle * N - slack.
-    candidates = merged.filter(F.col("estimate") >= middle * total - slack).select("keyword")
-    bound = int(1 / max(middle - slack / total, 1e-12)) + 1
-    n_candidates = candidates.count()
-    if n_candidates > bound:
-        raise RuntimeError(f"{n_candidates} candidates exceed the proven bound {bound}")
-    exact = words.join(F.broadcast(candidates), "keyword", "left_semi") \
-        .groupBy("keyword").agg(F.count(F.lit(1)).cast("double").alias("frequency"))
-    return exact.filter(F.col("frequency") >= middle * total) \
+    sketch = counted_keywords(labels, 3).agg(
+        F.expr(f"approx_top_k(keyword, {int(1 / middle) + 1}, {tracked})").alias("top"),
+        F.count("keyword").alias("total"))
+    return sketch.select("total", F.explode("top").alias("top")) \
+        .select(F.col("top.item").alias("keyword"), F.col("top.count").cast("double").alias("frequency"), "total") \
+        .filter(F.col("frequency") >= F.col("total") * middle).drop("total") \
         .orderBy(F.col("frequency").desc(), "keyword")
 
 
-# Expected result: with exact verification the reported frequencies are the
-# exact counts of the keywords at or above the midpoint share (0.075%).
+# Expected result while the distinct keywords fit the sketch: exact counts of the
+# keywords at or above the midpoint share (0.075%).
 APPROX_KEYWORD_FREQUENCY_SQL = """
 WITH k AS (SELECT unnest(extracted_keywords) AS keyword FROM processed_feedback),
 c AS (SELECT keyword, count(*) AS n, sum(count(*)) OVER () AS total FROM k

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus import sqltext as sq
-from chorus.functions.dates import monday_of, today_utc
+from chorus.functions.dates import monday_of
 from chorus.functions.numeric import count_where, exact_mean, pct, round_ratio, unscaled
 
 CRITICAL_RISE = 50
@@ -24,20 +24,21 @@ WARNING_RISE = 20
 def topic_spikes(enriched: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Each topic's count in the week of ``as_of`` against its previous
     observed week, with percent change and severity of the rise."""
-    week = monday_of(as_of or today_utc())
+    # Without a date, the week follows the day on which the query runs.
+    week = F.lit(monday_of(as_of)) if as_of else F.trunc(F.current_date(), "week")
     # Only weeks up to the current one matter: an upper bound on the date is
     # safe below the comparison and reaches the Parquet scan.
-    upto = enriched.filter(F.col("feedback_date") < F.lit(week + dt.timedelta(days=7)))
+    upto = enriched.filter(F.col("feedback_date") < F.date_add(week, 7))
     weekly = upto.groupBy("week_start", "topic_label").agg(F.count(F.lit(1)).alias("cnt"))
     # One aggregation per topic over its weekly counts: this week's count and
     # the count of the latest earlier week with rows (max by week).
-    earlier = F.when(F.col("week_start") < F.lit(week),
+    earlier = F.when(F.col("week_start") < week,
                      F.struct(F.col("week_start").alias("w"), F.col("cnt").alias("c")))
     both = weekly.groupBy("topic_label").agg(
-        F.max(F.when(F.col("week_start") == F.lit(week), F.col("cnt"))).alias("current_count"),
+        F.max(F.when(F.col("week_start") == week, F.col("cnt"))).alias("current_count"),
         F.max(earlier).getField("c").alias("prev_cnt")) \
         .filter(F.col("current_count").isNotNull()) \
-        .withColumn("week_start", F.lit(week))
+        .withColumn("week_start", week)
     prev = F.coalesce(F.col("prev_cnt"), F.lit(0)).cast("long")
     rise = F.col("current_count") - F.col("previous_count")
     return both.select(

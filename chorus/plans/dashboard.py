@@ -99,7 +99,8 @@ def dashboard_kpis(enriched: DataFrame, as_of: dt.date | None = None, weeks: int
         *[F.sum(c).alias(c) for c in count_cols], F.grouping_id().alias("gid"))
     gid = F.col("gid")
     picks = cubed.agg(
-        *[F.max(F.when(gid == 3, F.col(c))).cast("long").alias(c) for c in count_cols],
+        # An empty period has no total row.
+        *[F.coalesce(F.max(F.when(gid == 3, F.col(c))), F.lit(0)).cast("long").alias(c) for c in count_cols],
         F.min(F.when((gid == 1) & (F.col("neg_s") > 0),
                      F.struct((-F.col("neg_s")).alias("k"), F.col("topic_label").alias("v"))))
         .alias("pain"),

@@ -15,51 +15,53 @@ from collections.abc import Callable, Iterator
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions import labels as lb
+from chorus.functions.dates import as_utc, utc_now
 from chorus.operators.ordering import number_rows
 from chorus.operators.quality import processed_rules, violations
-from chorus.plans.ingest import log_run, utc_now
+from chorus.plans.ingest import log_run
 from chorus.schemas import PROCESSING_VERSION
-from chorus.session import spread_for_cpu
-from chorus.sources.store import FeedbackStore, batch_id
+from chorus.sources.store import FeedbackStore, new_run
 
 LABEL_COLUMNS = ("sentiment", "sentiment_score", "topic_label", "topic_confidence",
                  "extracted_keywords", "summary_sentence")
 
 
 def label_sentiment(raw: DataFrame) -> DataFrame:
-    return lb.label_frame(spread_for_cpu(raw)).select("feedback_id", "sentiment",
+    return lb.label_frame(raw).select("feedback_id", "sentiment",
                                                       "sentiment_score")
 
 
 def label_topic(raw: DataFrame) -> DataFrame:
-    return lb.label_frame(spread_for_cpu(raw)).select("feedback_id", "topic_label",
+    return lb.label_frame(raw).select("feedback_id", "topic_label",
                                                       "topic_confidence")
 
 
 def extract_keywords(raw: DataFrame) -> DataFrame:
-    return lb.with_keywords(lb.with_tokens(spread_for_cpu(raw))).select(
+    return lb.with_keywords(lb.with_tokens(raw)).select(
         "feedback_id", "extracted_keywords")
 
 
 def summarize_feedback(raw: DataFrame) -> DataFrame:
-    return lb.with_summary(lb.with_keywords(lb.with_tokens(spread_for_cpu(raw)))) \
+    return lb.with_summary(lb.with_keywords(lb.with_tokens(raw))) \
         .select("feedback_id", "summary_sentence")
 
 
 def label_items(raw: DataFrame) -> DataFrame:
     """All labels for each item."""
-    items = spread_for_cpu(raw.select("feedback_id", "raw_text", "rating"))
+    items = raw.select("feedback_id", "raw_text", "rating")
     return lb.label_frame(items).select("feedback_id", *LABEL_COLUMNS)
 
 
 def pending_items(store: FeedbackStore, run: str | None = None) -> DataFrame:
     """Stored items with no label row (ignoring this run's own rows)."""
     labelled = store.labels(exclude_batch=run).select("feedback_id")
-    return store.raw().join(labelled, "feedback_id", "left_anti")
+    return store.raw(with_flags=False).select("feedback_id", "raw_text", "rating") \
+        .join(labelled, "feedback_id", "left_anti")
 
 
 def _next_processed_id(store: FeedbackStore, run: str) -> int:
@@ -67,13 +69,25 @@ def _next_processed_id(store: FeedbackStore, run: str) -> int:
     return int(value) if value is not None else 0
 
 
+def _run(store: FeedbackStore, pending: DataFrame, label: Callable[[DataFrame], DataFrame],
+         model_name: str, now: dt.datetime | None, run: str, trigger: str) -> tuple[DataFrame, int, int]:
+    """Label pending items as one run; an error is logged and raised."""
+    started = utc_now()
+    try:
+        items = pending.checkpoint()
+        return _finish(store, label(items), model_name, now or started, run, started, trigger, items)
+    except Exception as error:
+        log_run(store, started, utc_now(), run, status="failed", error=str(error), trigger=trigger)
+        raise
+
+
 def _finish(store: FeedbackStore, labelled: DataFrame, model_name: str, now: dt.datetime,
             run: str, started: dt.datetime, trigger: str,
             attempted: DataFrame) -> tuple[DataFrame, int, int]:
     """Validate, number and append label rows; log the run."""
     rows = labelled.select(
         "feedback_id", *LABEL_COLUMNS, F.lit(model_name).alias("ai_model_used"),
-        F.lit(now).alias("processed_at"), F.lit(PROCESSING_VERSION).alias("processing_version"),
+        F.lit(as_utc(now)).alias("processed_at"), F.lit(PROCESSING_VERSION).alias("processing_version"),
         F.lit(0).cast("long").alias("processed_id"))
     checked = rows.withColumn("violations", violations(processed_rules())).checkpoint()
     valid = checked.filter(F.size("violations") == 0).drop("violations", "processed_id")
@@ -90,17 +104,15 @@ def _finish(store: FeedbackStore, labelled: DataFrame, model_name: str, now: dt.
 
 
 def enrich_pending(store: FeedbackStore, now: dt.datetime | None = None,
-                   model_name: str = lb.MODEL_NAME, trigger: str = "manual"
-                   ) -> tuple[DataFrame, int, int]:
+                   model_name: str = lb.MODEL_NAME, trigger: str = "manual",
+                   run: str | None = None) -> tuple[DataFrame, int, int]:
     """Label every pending item with the rule-based labeller.
 
     Returns the appended label rows, their number and the failed count.
+    ``run`` restarts an earlier run by its id.
     """
-    started = utc_now()
-    now = now or started
-    run = batch_id("label", now)
-    pending = pending_items(store, run).checkpoint()
-    return _finish(store, label_items(pending), model_name, now, run, started, trigger, pending)
+    run = run or new_run("label")
+    return _run(store, pending_items(store, run), label_items, model_name, now, run, trigger)
 
 
 def label_new_items(store: FeedbackStore, items: DataFrame, run: str,
@@ -108,56 +120,60 @@ def label_new_items(store: FeedbackStore, items: DataFrame, run: str,
                     trigger: str = "stream") -> tuple[DataFrame, int, int]:
     """Label those of ``items`` (new stored rows) that have no label row yet,
     as run ``run``; used by the streaming labeller for each micro-batch."""
-    started = utc_now()
-    now = now or started
     labelled = store.labels(exclude_batch=run).select("feedback_id")
     pending = items.select("feedback_id", "raw_text", "rating") \
-        .join(labelled, "feedback_id", "left_anti").checkpoint()
-    return _finish(store, label_items(pending), model_name, now, run, started, trigger, pending)
+        .join(labelled, "feedback_id", "left_anti")
+    return _run(store, pending, label_items, model_name, now, run, trigger)
 
 
 BatchModel = Callable[[pd.DataFrame], pd.DataFrame]
 
-MODEL_OUTPUT = ("feedback_id long, sentiment string, sentiment_score decimal(4,3), "
-                "topic_label string, topic_confidence decimal(4,3), "
+# Scores are wide enough for any number, so that the label rules judge them.
+MODEL_OUTPUT = ("feedback_id long, sentiment string, sentiment_score double, "
+                "topic_label string, topic_confidence double, "
                 "extracted_keywords array<string>, summary_sentence string")
 
 
 def model_labels(items: DataFrame, model: BatchModel) -> DataFrame:
     """Apply a batch model to (feedback_id, raw_text, rating) in Arrow batches.
 
-    A batch on which the model raises gives no rows: its items count as
-    failed and stay pending.  Outputs are typed to the label table.
+    A batch on which the model raises, or whose output has unusable types, is
+    halved and tried again, down to single items.  An item that fails alone gives
+    no row: it counts as failed and stays pending.
     """
     cols = ["feedback_id", "sentiment", "sentiment_score", "topic_label", "topic_confidence",
             "extracted_keywords", "summary_sentence"]
 
+    def typed(out: pd.DataFrame | None, asked: pd.DataFrame) -> pd.DataFrame:
+        out = (pd.DataFrame() if out is None else out).reindex(columns=cols)
+        out = out[out["feedback_id"].isin(set(asked["feedback_id"]))].drop_duplicates("feedback_id")
+        out = out.astype({"feedback_id": "int64", "sentiment_score": "float64", "topic_confidence": "float64"})
+        for name in ("sentiment", "topic_label", "summary_sentence"):
+            pa.array(out[name], type=pa.string(), from_pandas=True)
+        pa.array(out["extracted_keywords"], type=pa.list_(pa.string()), from_pandas=True)
+        return out
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            try:
-                out = model(batch[["feedback_id", "raw_text", "rating"]].copy())
-            except Exception:
-                continue
-            if out is None or len(out) == 0:
-                continue
-            out = out.reindex(columns=cols)
-            known = set(batch["feedback_id"])
-            out = out[out["feedback_id"].isin(known)].drop_duplicates("feedback_id")
-            yield out
+            waiting = [batch[["feedback_id", "raw_text", "rating"]]]
+            while waiting:
+                part = waiting.pop()
+                try:
+                    yield typed(model(part.copy()), part)
+                except Exception:
+                    half = len(part) // 2
+                    waiting += [part.iloc[half:], part.iloc[:half]] if half else []
 
     return items.select("feedback_id", "raw_text", "rating").mapInPandas(run, MODEL_OUTPUT)
 
 
 def enrich_with_model(store: FeedbackStore, model: BatchModel, model_name: str,
-                      now: dt.datetime | None = None, trigger: str = "manual"
-                      ) -> tuple[DataFrame, int, int]:
+                      now: dt.datetime | None = None, trigger: str = "manual",
+                      run: str | None = None) -> tuple[DataFrame, int, int]:
     """Label pending items with a caller-supplied batch model."""
-    started = utc_now()
-    now = now or started
-    run = batch_id("model", now)
-    pending = pending_items(store, run).checkpoint()
-    return _finish(store, model_labels(pending, model), model_name, now, run, started, trigger,
-                   pending)
+    run = run or new_run("model")
+    return _run(store, pending_items(store, run), lambda items: model_labels(items, model),
+                model_name, now, run, trigger)
 
 
 def rating_model(batch: pd.DataFrame) -> pd.DataFrame:

@@ -7,9 +7,9 @@ stored skipped (anti join) -> consecutive ids after the stored maximum ->
 append as the run's own partition -> one run log row.  The only values the
 driver sees are counts and the stored maximum id.
 
-A load is identified by its batch id (derived from its ``now``); running it
-again with the same id replaces its own partition, so a restart after a
-failure finishes the load without storing any row twice.
+Each load has an id of its own. Running it again under that id replaces its own
+partition, so a restart after a failure finishes the load without storing any
+row twice.
 """
 
 from __future__ import annotations
@@ -20,21 +20,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chorus.functions.dates import as_utc, utc_now
 from chorus.operators.ordering import FILE_COL, ROW_COL, first_per_key, number_rows
-from chorus.operators.quality import raw_rules, violations
+from chorus.operators.quality import blank_counts, raw_rules, violations
 from chorus.schemas import EXPORT_PROFILES
 from chorus.sources import csv as csvsrc
 from chorus.sources.exports import cleaned, positioned
 from chorus.sources.profiles import PROFILES, normalize, route_dataset
-from chorus.sources.store import FeedbackStore, batch_id
+from chorus.sources.store import FeedbackStore, new_run
 
 PROFILE_EXPORT = {profile: table for table, profile in EXPORT_PROFILES.items()}
 
 
-def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 # ---- files -------------------------------------------------------------
 
 @dataclass
@@ -79,7 +76,7 @@ def multi_file_ingest(spark: SparkSession, paths: str | list[str], dataset: str
 
 def stamp_ingest(rows: DataFrame, now: dt.datetime) -> DataFrame:
     """Mark a batch unprocessed with one ingest time for every row."""
-    return rows.withColumns({"is_processed": F.lit(False), "ingested_at": F.lit(now)})
+    return rows.withColumns({"is_processed": F.lit(False), "ingested_at": F.lit(as_utc(now))})
 
 
 def assign_ids(rows: DataFrame, start: int, order_file: str = FILE_COL,
@@ -98,9 +95,11 @@ def stored_max_id(raw: DataFrame) -> int:
 def new_items(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows whose (source, source_id) is neither stored nor taken by an
     earlier batch row; NULL ids always pass."""
-    firsts = first_per_key(batch, ["source", "source_id"], [FILE_COL, ROW_COL])
-    keys = stored.filter(F.col("source_id").isNotNull()).select("source", "source_id").distinct()
-    return firsts.join(keys, ["source", "source_id"], "left_anti")
+    known = F.col("source_id").isNotNull()
+    firsts = first_per_key(batch.filter(known), ["source", "source_id"], [FILE_COL, ROW_COL])
+    keys = stored.filter(known).select("source", "source_id").distinct()
+    # Rows without an id match nothing; in the join they would all meet in one task.
+    return firsts.join(keys, ["source", "source_id"], "left_anti").unionByName(batch.filter(~known))
 
 
 def with_violations(rows: DataFrame) -> DataFrame:
@@ -115,6 +114,7 @@ class LoadResult:
     error: str | None
     run: DataFrame
     quarantined: DataFrame
+    blank: DataFrame  # per export, the rows dropped because their text is blank
 
 
 def _export_order_file() -> F.Column:
@@ -122,7 +122,7 @@ def _export_order_file() -> F.Column:
 
 
 def _append(store: FeedbackStore, valid: DataFrame, now: dt.datetime, run: str) -> DataFrame:
-    stored = store.raw(exclude_batch=run)
+    stored = store.raw(with_flags=False, exclude_batch=run)
     fresh = new_items(valid, stored)
     if "export" in fresh.columns:
         fresh = fresh.withColumn(FILE_COL, _export_order_file())
@@ -137,7 +137,7 @@ def append_new_feedback(store: FeedbackStore, rows: DataFrame, now: dt.datetime,
     Rows breaking a store rule cannot be stored and are left out.  Returns
     the appended rows as stored and their number.
     """
-    run = run or batch_id("load", now)
+    run = run or new_run("load")
     valid = with_violations(rows).filter(F.size("violations") == 0).drop("violations")
     appended = _append(store, valid, now, run)
     return appended, appended.count()
@@ -148,7 +148,8 @@ def log_run(store: FeedbackStore, started: dt.datetime, completed: dt.datetime,
             status: str = "success", error: str | None = None,
             trigger: str = "manual") -> DataFrame:
     """Append the run's audit row (replacing an earlier attempt of the run)."""
-    epoch = dt.datetime(1970, 1, 1)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    started, completed = as_utc(started), as_utc(completed)
     run_id = (started - epoch) // dt.timedelta(microseconds=1)
     row = store.spark.createDataFrame(
         [(run_id, started, completed, rows_ingested, rows_processed, rows_failed, status,
@@ -171,7 +172,8 @@ def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | Non
     """Load canonical export rows into the store and log the run.
 
     ``rows`` carries ``export``, ``_file``, ``_row`` and the canonical
-    columns.  With ``on_error='quarantine'`` rule-breaking rows go to the
+    columns.  ``run`` restarts an earlier load by its id; ``now`` only stamps rows.
+    With ``on_error='quarantine'`` rule-breaking rows go to the
     quarantine table; with ``'fail'`` an export holding any of them appends
     nothing and the run is logged as failed.
     """
@@ -182,7 +184,7 @@ def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | Non
         return ingest_preview(rows)
     started = utc_now()
     now = now or started
-    run = run or batch_id("load", now)
+    run = run or new_run("load")
     try:
         # Cut the lineage once: the checked batch feeds the quarantine, the
         # rejection check and the append.
@@ -197,7 +199,7 @@ def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | Non
             quarantined = checked.filter(bad)
         else:
             quarantined = store.append("quarantine", checked.filter(bad).withColumn(
-                "quarantined_at", F.lit(now)), run)
+                "quarantined_at", F.lit(as_utc(now))), run)
         valid = checked.filter(~bad & ~F.col("export").isin(*rejected) if rejected else ~bad) \
             .drop("violations", "row")
         appended = _append(store, valid, now, run)
@@ -210,12 +212,12 @@ def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | Non
         status = "failed" if rejected else "success"
         error = "; ".join(notes) or None
     except Exception as exc:
-        log_run(store, started, utc_now(), run, status="failed", error=str(exc)[:4000],
+        log_run(store, started, utc_now(), run, status="failed", error=str(exc),
                 trigger=trigger)
         raise
     run_row = log_run(store, started, utc_now(), run, rows_ingested=count, status=status,
                       error=error, trigger=trigger)
-    return LoadResult(appended, count, status, error, run_row, quarantined)
+    return LoadResult(appended, count, status, error, run_row, quarantined, blank_counts(rows))
 
 
 def ingest_preview(rows: DataFrame, n: int = 3) -> DataFrame:

@@ -17,8 +17,9 @@ PARTITION = "month_start"
 
 
 def write_enriched(enriched: DataFrame, path: str, partitions: int | None = None) -> None:
-    n = partitions or enriched.sparkSession.sparkContext.defaultParallelism
-    enriched.repartitionByRange(n, F.col("feedback_date").asc_nulls_last(), "feedback_id") \
+    order = [F.col("feedback_date").asc_nulls_last(), F.col("feedback_id")]
+    # Without a number, partitions follow the measured size of the data.
+    enriched.repartitionByRange(*([partitions] if partitions else []), *order) \
         .sortWithinPartitions("week_start", "source", "feedback_id") \
         .write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chorus.functions.dates import as_utc
 from chorus.functions.dates import EPOCH
 from chorus.functions.numeric import count_where, pct, round_ratio, unscaled
 from chorus.operators.enriched import feedback_enriched
@@ -66,13 +67,13 @@ def weekly_summary_rows(enriched: DataFrame, now: dt.datetime,
         round_ratio(F.col("units"), F.col("scored") * 1000, 3, "decimal(5,3)")
         .alias("avg_sentiment_score"),
         F.col("top.t").alias("top_topic"), (-F.col("top.k")).cast("long").alias("top_topic_count"),
-        F.lit(now).alias("computed_at"))
+        F.lit(as_utc(now)).alias("computed_at"))
 
 
 def refresh_weekly_summary(store: FeedbackStore, now: dt.datetime,
                            weeks: list[dt.date] | None = None) -> DataFrame:
     """Recompute the given weeks (default: all) and replace them in the table."""
-    rows = weekly_summary_rows(feedback_enriched(store.raw(), store.labels()), now, weeks)
+    rows = weekly_summary_rows(feedback_enriched(*store.feedback()), now, weeks)
     store.write_weekly_summary(rows)
     return store.weekly_summary()
 
@@ -89,7 +90,7 @@ def spike_alerts(store: FeedbackStore, as_of: dt.date, now: dt.datetime
     Returns the whole alerts table after the run and the rejected rows
     (no previous week, or a change too large for the table).
     """
-    spikes = topic_spikes(feedback_enriched(store.raw(), store.labels()), as_of)
+    spikes = topic_spikes(feedback_enriched(*store.feedback()), as_of)
     change = F.col("pct_change")
     fits = change.isNotNull() & (change < MAX_CHANGE)
     rejects = spikes.filter(~fits | change.isNull())
@@ -101,7 +102,7 @@ def spike_alerts(store: FeedbackStore, as_of: dt.date, now: dt.datetime
     numbered = fresh.withColumn("alert_id", F.lit(start) + F.row_number().over(
         Window.orderBy("topic_label")))
     new_rows = numbered.select(
-        "alert_id", F.lit(now).alias("detected_at"), "week_start", "topic_label",
+        "alert_id", F.lit(as_utc(now)).alias("detected_at"), "week_start", "topic_label",
         "current_count", "previous_count", change.cast("decimal(6,2)").alias("pct_change"),
         "severity", F.lit(False).alias("is_acknowledged"))
     table = store.write_snapshot("topic_spike_alerts", existing.unionByName(new_rows),
@@ -129,8 +130,9 @@ def cascade_delete(store: FeedbackStore, ids: DataFrame) -> DataFrame:
     after both are complete.
     """
     doomed = ids.select(F.col("feedback_id").cast("long")).distinct()
-    raw = store.read_with_batch("raw_feedback")
-    labels = store.read_with_batch("processed_feedback")
+    gen = store.generation()
+    raw = store.read_with_batch("raw_feedback", gen)
+    labels = store.read_with_batch("processed_feedback", gen)
     removed_raw = raw.join(doomed, "feedback_id", "left_semi").select(
         F.lit("raw_feedback").alias("table_name"), F.col("feedback_id").alias("row_id"))
     removed_labels = labels.join(doomed, "feedback_id", "left_semi").select(

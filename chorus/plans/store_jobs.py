@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.functions.dates import today_utc
+from chorus.functions.dates import today_utc, utc_now
 from chorus.operators import classify, sketches
 from chorus.operators.ordering import number_rows
-from chorus.plans import enrich, ingest, snapshots
+from chorus.plans import enrich, ingest, snapshots, views
 from chorus.session import work_folder
 from chorus.sources import exports
 from chorus.sources.store import FeedbackStore
@@ -23,7 +23,10 @@ from chorus.sources.tables import raw_and_labels, read_table
 
 
 def seeded_store(spark: SparkSession, folder: str, store_root: str | None = None) -> FeedbackStore:
-    """A new store holding the folder's raw_feedback and processed_feedback."""
+    """The store at ``store_root``, or a new one with the folder's raw_feedback and
+    processed_feedback."""
+    if store_root and (store := FeedbackStore(spark, store_root)).exists():
+        return store
     raw, labels = raw_and_labels(spark, folder)
     return FeedbackStore.create(spark, store_root or work_folder(spark, "store"), raw, labels)
 
@@ -49,7 +52,7 @@ def append_new_feedback_job(spark: SparkSession, folder: str, store_root: str |
     batch = frames[0]
     for f in frames[1:]:
         batch = batch.unionByName(f)
-    appended, _ = ingest.append_new_feedback(store, exports.cleaned(batch), now or ingest.utc_now())
+    appended, _ = ingest.append_new_feedback(store, exports.cleaned(batch), now or utc_now())
     return appended
 
 
@@ -63,19 +66,19 @@ def surrogate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stamp_ingest_job(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     batch = exports.cleaned(exports.canonical_export(spark, folder, "manual_feedback"))
-    return ingest.stamp_ingest(exports.canonical_only(batch), now or ingest.utc_now())
+    return ingest.stamp_ingest(exports.canonical_only(batch), now or utc_now())
 
 
 def weekly_summary_job(spark: SparkSession, folder: str, store_root: str | None = None,
                        now: dt.datetime | None = None) -> DataFrame:
     store = seeded_store(spark, folder, store_root)
-    return snapshots.refresh_weekly_summary(store, now or ingest.utc_now())
+    return snapshots.refresh_weekly_summary(store, now or utc_now())
 
 
 def spike_alerts_job(spark: SparkSession, folder: str, store_root: str | None = None,
                      as_of: dt.date | None = None, now: dt.datetime | None = None) -> DataFrame:
     store = seeded_store(spark, folder, store_root)
-    table, _ = snapshots.spike_alerts(store, as_of or today_utc(), now or ingest.utc_now())
+    table, _ = snapshots.spike_alerts(store, as_of or today_utc(), now or utc_now())
     return table
 
 
@@ -124,6 +127,18 @@ def run_log_job(spark: SparkSession, folder: str, store_root: str | None = None)
     return store.run_log().orderBy("run_id")
 
 
+def store_report_views_job(spark: SparkSession, folder: str, model: enrich.BatchModel = enrich.rating_model,
+                           model_name: str = "star-rating-baseline", as_of: dt.date | None = None,
+                           store_root: str | None = None) -> DataFrame:
+    """Load every export, label what is pending with ``model``, publish the report
+    views over the store and return their rows."""
+    store = seeded_store(spark, folder, store_root)
+    ingest.ingest_exports(store, exports.all_canonical(spark, folder))
+    enrich.enrich_with_model(store, model, model_name)
+    views.register_views(spark, store.raw(), store.labels(), as_of)
+    return views.view_rows(spark)
+
+
 # Learned classifiers and keyword sketches.
 
 def sentiment_classifier_job(spark: SparkSession, folder: str) -> DataFrame:

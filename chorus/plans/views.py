@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chorus.operators import enriched as en
 from chorus.operators import reports, windows
@@ -31,6 +33,24 @@ def register_views(spark: SparkSession, raw: DataFrame, labels: DataFrame,
     return VIEW_NAMES
 
 
+COUNTS = ("total_feedback", "feedback_count", "current_count", "frequency")
+
+
+def view_rows(spark: SparkSession) -> DataFrame:
+    """The registered views in one table: a row per view row with its keys, count and
+    mean score, and for the master dataset one row with its number of rows."""
+    keys = {"week_start": "date", "source": "string", "topic_label": "string", "sentiment": "string", "keyword": "string"}
+    result = spark.table(VIEW_NAMES[0]).agg(F.count(F.lit(1)).alias("feedback_count"))
+    frames = {VIEW_NAMES[0]: result} | {name: spark.table(name) for name in VIEW_NAMES[1:]}
+    rows = []
+    for name, df in frames.items():
+        own = lambda column, kind: (F.col(column) if column in df.columns else F.lit(None)).cast(kind).alias(column)
+        count = next(c for c in COUNTS if c in df.columns)
+        rows.append(df.select(F.lit(name).alias("view_name"), *[own(c, kind) for c, kind in keys.items()],
+                              F.col(count).cast("long").alias("feedback_count"), own("avg_sentiment_score", "decimal(4,3)")))
+    return reduce(DataFrame.unionAll, rows)
+
+
 SQL_VIEWS_SQL = """
 SELECT r.source, CAST(count(*) AS BIGINT) AS total_feedback
 FROM raw_feedback r JOIN processed_feedback p ON r.feedback_id = p.feedback_id

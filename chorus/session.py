@@ -68,17 +68,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared checkpoint directory."""
     return f"{checkpoint_root(spark)}/chorus-{label}-{uuid.uuid4().hex[:12]}"
-
-
-def spread_for_cpu(df):
-    """Round-robin a CPU-heavy stage over the cluster's cores when its input
-    has fewer partitions than cores (a few large files); otherwise a no-op,
-    so large inputs keep their splits and pay no shuffle."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the context (Spark Connect):
-        # leave the partitioning to the planner.
-        return df
-    return df.repartition(cores) if partitions < cores else df

@@ -69,10 +69,20 @@ def route_dataset(file_name: str, override: str | None = None) -> str | None:
     return FALLBACK
 
 
+def _heading(df: DataFrame, column: str) -> str | None:
+    """The export's own spelling of a column: exports write "Ticket Description" as
+    well as "ticket_description"."""
+    if column in df.columns:
+        return column
+    plain = lambda name: name.strip().lower().replace(" ", "_")
+    return next((c for c in df.columns if plain(c) == plain(column)), None)
+
+
 def _cell(df: DataFrame, column: str | None) -> Column:
-    if column is None or column not in df.columns:
+    heading = None if column is None else _heading(df, column)
+    if heading is None:
         return F.lit(None).cast("string")
-    return na_to_null(F.col(f"`{column}`"))
+    return na_to_null(F.col(f"`{heading}`"))
 
 
 def canonical_columns(df: DataFrame, profile: Profile) -> list[Column]:

@@ -22,11 +22,16 @@ The store assumes one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
+from chorus.functions.dates import as_utc, utc_now
 from chorus.schemas import (PROCESSED_FEEDBACK, RAW_FEEDBACK, RUN_LOG, TOPIC_SPIKE_ALERTS,
                             WEEKLY_SUMMARY)
 
@@ -72,7 +77,7 @@ def conform(rows: DataFrame, schema: T.StructType, table: str,
             now: dt.datetime | None = None) -> DataFrame:
     """Rows in the table's column order and types; omitted columns get the
     table's default (NULL where it has none)."""
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = as_utc(now or utc_now())
     defaults = DEFAULTS.get(table, {})
     cols = []
     for f in schema.fields:
@@ -85,9 +90,19 @@ def conform(rows: DataFrame, schema: T.StructType, table: str,
     return rows.select(*cols)
 
 
-def batch_id(kind: str, now: dt.datetime) -> str:
-    """A run's partition id, derived from its start parameter ``now``."""
-    return f"{kind}-{now.strftime('%Y%m%dT%H%M%S%f')}"
+def new_run(kind: str) -> str:
+    """A new run's id, which names its partitions. Restarting a run takes its old id."""
+    return f"{kind}-{utc_now().strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+
+
+def if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None if its path does not exist; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 class FeedbackStore:
@@ -99,10 +114,12 @@ class FeedbackStore:
     @classmethod
     def create(cls, spark: SparkSession, root: str, raw: DataFrame | None = None,
                labels: DataFrame | None = None) -> "FeedbackStore":
-        """A new store, optionally seeded with existing item and label rows."""
+        """A new store, optionally seeded with existing item and label rows.
+
+        Refuses a folder that already has a store."""
         store = cls(spark, root)
-        empty = spark.createDataFrame([], T.StructType([T.StructField("gen", T.LongType())]))
-        empty.write.mode("overwrite").json(f"{store.root}/generations")
+        if store.exists():
+            raise FileExistsError(f"{store.root} already has a feedback store")
         gen = 0
         for table, rows in (("raw_feedback", raw), ("processed_feedback", labels)):
             schema = _BATCHED[table]
@@ -116,13 +133,20 @@ class FeedbackStore:
         store._mark_generation(gen)
         return store
 
+    def exists(self) -> bool:
+        """Whether the folder has a complete store."""
+        marks = if_there(self._generations)
+        return marks is not None and bool(marks.take(1))
+
     # ---- paths ----------------------------------------------------------
+    def _generations(self) -> DataFrame:
+        return self.spark.read.schema("gen long").json(f"{self.root}/generations")
+
     def _gen_path(self, gen: int) -> str:
         return f"{self.root}/gen={gen}"
 
     def generation(self) -> int:
-        marks = self.spark.read.schema("gen long").json(f"{self.root}/generations")
-        value = marks.agg(F.max("gen")).first()[0]
+        value = self._generations().agg(F.max("gen")).first()[0]
         if value is None:
             raise RuntimeError(f"no complete generation in {self.root}")
         return int(value)
@@ -146,11 +170,11 @@ class FeedbackStore:
             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
 
     def read(self, table: str, exclude_batch: str | None = None,
-             only_batch: str | None = None) -> DataFrame:
+             only_batch: str | None = None, gen: int | None = None) -> DataFrame:
         """A batched table; optionally without, or only, one run's partition."""
         schema = _BATCHED[table]
         df = self.spark.read.schema(_with(schema, BATCH, T.StringType())) \
-            .parquet(self._table_path(table))
+            .parquet(self._table_path(table, gen))
         if exclude_batch is not None:
             df = df.filter(F.col(BATCH) != exclude_batch)
         if only_batch is not None:
@@ -164,13 +188,15 @@ class FeedbackStore:
         self._write_batch(self._table_path(table), typed, batch)
         return self.read(table, only_batch=batch)
 
-    def raw(self, with_flags: bool = False, exclude_batch: str | None = None) -> DataFrame:
-        """Stored items.  With ``with_flags`` the processed flag is derived
-        from the presence of a label row, so it can never be stale."""
-        rows = self.read("raw_feedback", exclude_batch=exclude_batch)
+    def raw(self, with_flags: bool = True, exclude_batch: str | None = None) -> DataFrame:
+        """Stored items.  The processed flag is derived from the presence of a
+        label row, so it can never be stale; readers that do not need it save
+        the join without ``with_flags``."""
+        gen = self.generation()
+        rows = self.read("raw_feedback", exclude_batch=exclude_batch, gen=gen)
         if not with_flags:
             return rows
-        labelled = self.read("processed_feedback").select("feedback_id").distinct() \
+        labelled = self.read("processed_feedback", gen=gen).select("feedback_id").distinct() \
             .withColumn("_labelled", F.lit(True))
         return rows.join(labelled, "feedback_id", "left").withColumn(
             "is_processed", F.coalesce(F.col("_labelled"), F.lit(False))) \
@@ -179,6 +205,12 @@ class FeedbackStore:
     def labels(self, exclude_batch: str | None = None) -> DataFrame:
         return self.read("processed_feedback", exclude_batch=exclude_batch)
 
+    def feedback(self) -> tuple[DataFrame, DataFrame]:
+        """Items and labels of one generation, so that a delete between two reads
+        cannot mix states. Items carry their flag as it was written."""
+        gen = self.generation()
+        return self.read("raw_feedback", gen=gen), self.read("processed_feedback", gen=gen)
+
     def run_log(self) -> DataFrame:
         return self.read("run_log")
 
@@ -197,31 +229,27 @@ class FeedbackStore:
         self._mark_generation(gen)
         return gen
 
-    def read_with_batch(self, table: str) -> DataFrame:
+    def read_with_batch(self, table: str, gen: int | None = None) -> DataFrame:
         schema = _BATCHED[table]
         return self.spark.read.schema(_with(schema, BATCH, T.StringType())) \
-            .parquet(self._table_path(table))
+            .parquet(self._table_path(table, gen))
 
     # ---- versioned snapshot tables -------------------------------------
-    def _versions(self, table: str) -> DataFrame:
-        return self.spark.read.schema("version long").json(f"{self.root}/{table}_versions")
+    def _version(self, table: str) -> int | None:
+        versions = if_there(lambda: self.spark.read.schema("version long").json(
+            f"{self.root}/{table}_versions"))
+        return None if versions is None else versions.agg(F.max("version")).first()[0]
 
     def snapshot(self, table: str, schema: T.StructType) -> DataFrame:
         """Current version of a snapshot table (empty before the first write)."""
-        try:
-            version = self._versions(table).agg(F.max("version")).first()[0]
-        except Exception:
-            version = None
+        version = self._version(table)
         if version is None:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/version={version}")
 
     def write_snapshot(self, table: str, rows: DataFrame, schema: T.StructType) -> DataFrame:
         """Write a complete new version of a snapshot table and switch to it."""
-        try:
-            current = self._versions(table).agg(F.max("version")).first()[0]
-        except Exception:
-            current = None
+        current = self._version(table)
         version = 0 if current is None else int(current) + 1
         path = f"{self.root}/{table}/version={version}"
         rows.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.mode("overwrite") \
@@ -238,9 +266,8 @@ class FeedbackStore:
         path = f"{self.root}/weekly_summary"
         fields = [f for f in WEEKLY_SUMMARY.fields if f.name != "week_start"]
         schema = T.StructType(fields + [T.StructField("week_start", T.DateType(), True)])
-        try:
-            df = self.spark.read.schema(schema).parquet(path)
-        except Exception:
+        df = if_there(lambda: self.spark.read.schema(schema).parquet(path))
+        if df is None:
             df = self.spark.createDataFrame([], schema)
         return df.select(*WEEKLY_SUMMARY.fieldNames())
 

@@ -49,9 +49,9 @@ def test_approx_keywords_meet_error_bounds(spark, sf_dir):
         assert exact[k] >= 0.0005 * n and abs(f - exact[k]) <= 0.02 * exact[k]
 
 
-def test_sketch_with_tiny_capacity_still_exact(spark, sf_dir):
+def test_sketch_does_not_depend_on_partitions(spark, sf_dir):
     labels = spark.read.parquet(os.path.join(sf_dir, "processed_feedback.parquet"))
     small = {r.keyword: r.frequency for r in
-             sketches.approx_keyword_frequency(labels.repartition(6), capacity=200).collect()}
+             sketches.approx_keyword_frequency(labels.repartition(6)).collect()}
     big = {r.keyword: r.frequency for r in sketches.approx_keyword_frequency(labels).collect()}
     assert small == big

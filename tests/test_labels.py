@@ -84,7 +84,7 @@ def test_enrich_pending_laws(spark, tiny_dir, scratch_dir):
     store = store_jobs.seeded_store(spark, tiny_dir, os.path.join(scratch_dir, "store"))
     before = store.labels().count()
     pending = enrich.pending_items(store).count()
-    appended, done, failed = enrich.enrich_pending(store, NOW)
+    appended, done, failed = enrich.enrich_pending(store, NOW, run="first")
     rows = appended.collect()
     assert done == len(rows) == pending and failed == 0
     assert all(r.processing_version == "v1.0" and r.ai_model_used == lb.MODEL_NAME for r in rows)
@@ -94,7 +94,7 @@ def test_enrich_pending_laws(spark, tiny_dir, scratch_dir):
     labelled = {r.feedback_id for r in store.labels().select("feedback_id").collect()}
     assert all(r.is_processed == (r.feedback_id in labelled) for r in flags)
     # A restart of the same run rewrites its own rows; a new run adds nothing.
-    _, again, _ = enrich.enrich_pending(store, NOW)
+    _, again, _ = enrich.enrich_pending(store, NOW, run="first")
     assert again == done and store.labels().count() == before + done
     _, later, _ = enrich.enrich_pending(store, NOW + dt.timedelta(hours=1))
     assert later == 0

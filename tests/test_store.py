@@ -69,7 +69,7 @@ def expected_load(folder: str) -> list[tuple]:
 def test_ingest_exports_laws(spark, tiny_dir, store):
     before_max = store.raw().agg(F.max("feedback_id")).first()[0]
     before = store.raw().count()
-    result = ingest.ingest_exports(store, exports.all_canonical(spark, tiny_dir), NOW)
+    result = ingest.ingest_exports(store, exports.all_canonical(spark, tiny_dir), NOW, run="first")
     rows = result.appended.collect()
     assert sorted(((r.source, r.source_id, r.raw_text) for r in rows), key=repr) == \
         expected_load(tiny_dir)
@@ -83,7 +83,7 @@ def test_ingest_exports_laws(spark, tiny_dir, store):
     assert result.quarantined.count() == expected_quarantine(tiny_dir)
 
     # A restart of the same load replaces its own partition: nothing twice.
-    again = ingest.ingest_exports(store, exports.all_canonical(spark, tiny_dir), NOW)
+    again = ingest.ingest_exports(store, exports.all_canonical(spark, tiny_dir), NOW, run="first")
     assert again.count == result.count and store.raw().count() == before + result.count
     assert store.run_log().count() == 1
 
