@@ -111,17 +111,18 @@ def sections(batch: pa.RecordBatch, size: int = 4 * textblocks.STEP) -> Iterator
 
 def asked(rank, whole, doc_ids, first, count) -> pa.RecordBatch:
     """Rows to be ranked. Text that an earlier document of the same block has is
-    settled here: its count is negative, and its rank is replaced so that common
-    passages do not meet in one task."""
+    settled here: its count is negative, and it goes without ranks to any task, so
+    that common passages neither meet in one nor take much room."""
     order = np.lexsort((doc_ids, whole, rank))
     rank, whole, doc_ids, first, count = (x[order] for x in (rank, whole, doc_ids, first, count))
     opens = np.ones(len(rank), dtype=bool)
     opens[1:] = (rank[1:] != rank[:-1]) | (whole[1:] != whole[:-1])
     earliest = doc_ids[np.maximum.accumulate(np.where(opens, np.arange(len(rank)), 0))] if len(rank) else doc_ids
     settled = doc_ids > earliest
-    spread = textblocks.mixed(doc_ids.astype(np.uint64) * BASE + first.astype(np.uint64))
+    anywhere = doc_ids.astype(np.uint64) % np.uint64(1 << 16)
     return pa.RecordBatch.from_pydict({
-        "rank": np.where(settled, spread, rank).view(np.int64), "whole": whole.view(np.int64),
+        "rank": np.where(settled, anywhere, rank).view(np.int64),
+        "whole": np.where(settled, np.uint64(0), whole).view(np.int64),
         "doc_id": doc_ids, "first": first, "count": np.where(settled, -count, count)})
 
 
