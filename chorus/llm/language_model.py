@@ -23,7 +23,7 @@ from chorus.llm import textblocks
 from chorus.llm.frames import kept
 from chorus.sources.tables import read_table
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 END = np.uint64(0x5851F42D4C957F2D)  # stands behind each text, and so before the next one
 DISCOUNTED = 5  # counts up to this one are discounted
 RESERVED = 0.5  # of an event, kept back in each context for words not seen there
