@@ -31,30 +31,35 @@ LABEL_COLUMNS = ("sentiment", "sentiment_score", "topic_label", "topic_confidenc
                  "extracted_keywords", "summary_sentence")
 
 
+def _spread(raw: DataFrame) -> DataFrame:
+    """The columns that labelling reads, dealt out evenly: labelling a text costs far
+    more than moving it, and files may be few and large."""
+    return raw.select("feedback_id", "raw_text", "rating").repartition("feedback_id")
+
+
 def label_sentiment(raw: DataFrame) -> DataFrame:
-    return lb.label_frame(raw).select("feedback_id", "sentiment",
+    return lb.label_frame(_spread(raw)).select("feedback_id", "sentiment",
                                                       "sentiment_score")
 
 
 def label_topic(raw: DataFrame) -> DataFrame:
-    return lb.label_frame(raw).select("feedback_id", "topic_label",
+    return lb.label_frame(_spread(raw)).select("feedback_id", "topic_label",
                                                       "topic_confidence")
 
 
 def extract_keywords(raw: DataFrame) -> DataFrame:
-    return lb.with_keywords(lb.with_tokens(raw)).select(
+    return lb.with_keywords(lb.with_tokens(_spread(raw))).select(
         "feedback_id", "extracted_keywords")
 
 
 def summarize_feedback(raw: DataFrame) -> DataFrame:
-    return lb.with_summary(lb.with_keywords(lb.with_tokens(raw))) \
+    return lb.with_summary(lb.with_keywords(lb.with_tokens(_spread(raw)))) \
         .select("feedback_id", "summary_sentence")
 
 
 def label_items(raw: DataFrame) -> DataFrame:
     """All labels for each item."""
-    items = raw.select("feedback_id", "raw_text", "rating")
-    return lb.label_frame(items).select("feedback_id", *LABEL_COLUMNS)
+    return lb.label_frame(_spread(raw)).select("feedback_id", *LABEL_COLUMNS)
 
 
 def pending_items(store: FeedbackStore, run: str | None = None) -> DataFrame:
