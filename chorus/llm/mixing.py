@@ -131,7 +131,8 @@ def taken_parts(placed: DataFrame, slots: DataFrame, block_words: int = BLOCK_WO
         F.floor(start / block_words), F.floor((end - 1) / block_words))).alias("block"))
     first = F.col("block") * block_words
     until = F.least(end, first + F.col("words"))
-    return pieces.join(slots, [*SOURCE, "block"]) \
+    # Slots are made after their last shuffle, whose small size would have them broadcast.
+    return pieces.join(slots.hint("merge"), [*SOURCE, "block"]) \
         .withColumn("part_from", F.greatest(start, first) - start) \
         .withColumn("part_words", until - start - F.col("part_from")).where("part_words > 0")
 
