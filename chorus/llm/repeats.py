@@ -11,6 +11,9 @@ Two things keep the sorts small. Neighbouring positions whose strings share thei
 least prefix rank form one stretch, which is ranked as a whole; equal strings have
 equal least ranks, so no match is lost. And single strings are ranked only in
 stretches that resemble others without being equal: at the borders of copies.
+
+Text that a document has several times is ranked once for all its places in it. The
+cut then finds the other places again by comparing the document with itself.
 """
 
 from __future__ import annotations
@@ -110,14 +113,16 @@ def sections(batch: pa.RecordBatch, size: int = 4 * textblocks.STEP) -> Iterator
 
 
 def asked(rank, whole, doc_ids, first, count) -> pa.RecordBatch:
-    """Rows to be ranked. Text that an earlier document of the same block has is
-    settled here: its count is negative, and it goes without ranks to any task, so
+    """Rows to be ranked, one for each text that a document has, however often. Text
+    that an earlier document of the same block has is settled here: its count is negative, and it goes without ranks to any task, so
     that common passages neither meet in one nor take much room."""
     order = np.lexsort((doc_ids, whole, rank))
     rank, whole, doc_ids, first, count = (x[order] for x in (rank, whole, doc_ids, first, count))
     opens = np.ones(len(rank), dtype=bool)
     opens[1:] = (rank[1:] != rank[:-1]) | (whole[1:] != whole[:-1])
     earliest = doc_ids[np.maximum.accumulate(np.where(opens, np.arange(len(rank)), 0))] if len(rank) else doc_ids
+    once = opens | np.append(True, doc_ids[1:] != doc_ids[:-1])[:len(rank)]
+    rank, whole, doc_ids, first, count, earliest = (x[once] for x in (rank, whole, doc_ids, first, count, earliest))
     settled = doc_ids > earliest
     anywhere = doc_ids.astype(np.uint64) % np.uint64(1 << 16)
     return pa.RecordBatch.from_pydict({
@@ -159,7 +164,8 @@ def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through rows in the order of their ranks and let the unique ones go.
 
     A row whose text an earlier document has is settled. The first row of each text
-    stays open if other texts share its prefix rank. Of the rows before, only the
+    stays open if other texts share its prefix rank; it stands for all places that its
+    document has the text in. Of the rows before, only the
     first one of the rank and the first one of the text are remembered.
     """
     names = ["rank", "whole", "doc_id", "first", "count"]
@@ -199,19 +205,41 @@ def judge(rows: DataFrame) -> DataFrame:
                                F.collect_list(F.when(~F.col("settled"), stretch)).alias("open"))
 
 
+def everywhere(text: np.ndarray, settled: np.ndarray) -> np.ndarray:
+    """Mark all places of a text whose string equals one at a ``settled`` place."""
+    parts = [slice(at, at + BLOCK) for at in range(0, len(text) - LENGTH + 1, BLOCK)]
+    ranks = lambda part: textblocks.mixed(prefix_ranks(text[part.start:part.stop + LENGTH - 1], LENGTH))
+    known = np.unique(np.concatenate([ranks(p)[settled[p]] for p in parts]))
+    low = np.uint64((1 << 16) - 1)
+    likely = np.zeros(1 << 16, dtype=bool)  # most other strings are told apart by a few bits
+    likely[known & low] = True
+    found = settled.copy()
+    for part in parts:
+        own = ranks(part)
+        maybe = np.flatnonzero(likely[own & low] & ~settled[part])
+        found[part.start + maybe] = np.isin(own[maybe], known)
+    return found
+
+
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the settled strings out of each text."""
+    """Take the settled strings out of each text, at all places that it has them in."""
     for batch in textblocks.blocks(batches):
         data, bounds = textblocks.text_bytes(batch.column("text"))
         spans, left = [], []
         for i, settled in enumerate(batch.column("settled").to_pylist()):
             text = data[bounds[i]:bounds[i + 1]]
-            edges = np.zeros(len(text) + 1, dtype=np.int32)
-            if settled:
+            gone = np.zeros(len(text), dtype=bool)
+            if settled and len(text) >= LENGTH:
+                places = len(text) - LENGTH + 1
+                edges = np.zeros(places + 1, dtype=np.int32)
                 first, count = (np.array([s[k] for s in settled]) for k in ("first", "count"))
-                np.add.at(edges, first, 1)
-                np.add.at(edges, np.minimum(first + count - 1 + LENGTH, len(text)), -1)
-            gone = np.cumsum(edges[:-1]) > 0
+                np.add.at(edges, np.minimum(first, places), 1)
+                np.add.at(edges, np.minimum(first + count, places), -1)
+                strings = np.flatnonzero(everywhere(text, np.cumsum(edges[:-1]) > 0))
+                edges = np.zeros(len(text) + 1, dtype=np.int32)
+                edges[strings] += 1
+                edges[strings + LENGTH] -= 1
+                gone = np.cumsum(edges[:-1]) > 0
             turns = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
             spans.append([{"start": int(a), "end": int(b)} for a, b in zip(turns[::2], turns[1::2])])
             left.append(text[~gone].tobytes())

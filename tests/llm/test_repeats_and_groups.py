@@ -65,6 +65,15 @@ def test_repeated_text_is_removed_to_the_byte(spark):
     assert all(sum(s.end - s.start for s in r.removed) + len(r.kept) == r.n_bytes for r in found)
 
 
+@pytest.mark.parametrize("length", [55, 80, 300])
+def test_text_that_a_later_document_has_many_times(spark, length):
+    line = prose(70, 60)[:length - 1] + "\n"
+    rows = [(1, prose(71, 30) + line + prose(72, 30), "en", "a"), (2, prose(73, 30) + line * 20 + prose(74, 30), "en", "a"),
+            (3, line * 9 + prose(75, 9) + line * 3, "en", "a")]
+    found = repeats.without_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == cut_out(rows)
+
+
 def test_a_text_longer_than_a_section_is_cut_whole(spark):
     long = prose(8, 9000)
     rows = [(1, long[5000:60_000], "en", "a"), (2, long, "en", "a")]
