@@ -6,6 +6,11 @@ with another one. Documents that come close in an order and share its first
 values are candidates. How many values neighbours share follows from the region:
 in a crowd of similar documents the nearest ones share many, elsewhere few.
 Candidates are confirmed on their full sets, and linked ones form groups.
+
+In a crowd, two linked documents may have others between them in every order. So all
+documents with candidates are searched once more, for links between the groups found
+so far. This search is exact: with the runs of every set in one order, rare ones
+first, two similar sets have one in common near their beginnings.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ ORDERS = 20
 SHARED = 3  # hash values that neighbours share at least
 DEPTH = 8  # hash values by which an order is sorted
 REACH = 2  # neighbours ahead that a document is compared with
+PERCENT = 75  # of their union that linked sets share at least
+COUNTERS = 1 << 18  # runs are counted by so many hash values, to tell common ones
 MULTIPLIERS = textblocks.mixed(np.arange(1, ORDERS * SHARED + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -114,7 +121,7 @@ def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "shingles": sets})
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int = 75) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` of their union."""
     left, right = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
     common = F.size(F.array_intersect("a_set", "b_set"))
@@ -138,6 +145,65 @@ def hub_pairs(signatures: DataFrame, links: DataFrame) -> DataFrame:
         .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
 
 
+def commonness(sets: DataFrame) -> np.ndarray:
+    """About how many sets have a run, as a power of two, by the run's last bits."""
+    counts = sets.select(F.explode("shingles").alias("shingle")) \
+        .groupBy(F.col("shingle").bitwiseAND(COUNTERS - 1).cast("int").alias("counter")).count().toArrow()
+    levels = np.zeros(COUNTERS, dtype=np.uint8)
+    levels[counts["counter"].to_numpy()] = np.log2(counts["count"].to_numpy()).astype(np.uint8) + 1
+    return levels
+
+
+def beginnings(sets: DataFrame, levels: np.ndarray) -> DataFrame:
+    """The first runs of each set (doc_id, component, shingles), rare ones first, as far
+    as a similar set must have one of them; ``left`` counts the runs from there on."""
+    def first_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs, bounds = batch.column("shingles").flatten().to_numpy(), np.zeros(batch.num_rows + 1, dtype=np.int64)
+            np.cumsum(batch.column("shingles").value_lengths().to_numpy(), out=bounds[1:])
+            sizes = np.diff(bounds)
+            row = np.repeat(np.arange(batch.num_rows), sizes)
+            order = np.lexsort((runs, levels[runs & (COUNTERS - 1)], row))
+            left = bounds[row + 1] - np.arange(len(runs))
+            held = np.flatnonzero(left * 100 >= sizes[row] * PERCENT)
+            at = pa.array(row[held])
+            yield pa.RecordBatch.from_pydict({
+                "shingle": runs[order[held]], "doc_id": batch.column("doc_id").take(at),
+                "component": batch.column("component").take(at), "size": sizes[row[held]].astype(np.int32),
+                "left": left[held].astype(np.int32)})
+
+    return sets.select("doc_id", "component", "shingles").mapInArrow(
+        first_runs, "shingle long, doc_id long, component long, size int, left int")
+
+
+def pairs_between_groups(sets: DataFrame) -> DataFrame:
+    """All pairs of sets (doc_id, component, shingles) from different components that
+    may be similar, by their sizes and the place of the first run that they share."""
+    runs = beginnings(sets, commonness(sets))
+    meeting = runs.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("shingle")
+    shared = kept(runs.join(meeting, "shingle", "left_semi"))
+    # The smaller set of a pair has the run still nearer to its beginning.
+    small = shared.where(F.col("left") * (100 + PERCENT) >= F.col("size") * 2 * PERCENT).alias("x")
+    fits = F.least("x.left", "y.left") * (100 + PERCENT) >= (F.col("x.size") + F.col("y.size")) * PERCENT
+    ordered = F.struct("x.size", "x.doc_id") < F.struct("y.size", "y.doc_id")
+    return small.join(shared.alias("y"), F.col("x.shingle") == F.col("y.shingle")) \
+        .where((F.col("x.component") != F.col("y.component")) & ordered & fits) \
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
+def joined_groups(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """The groups (node, component) after all links between them have been found."""
+    alone = sets.select(F.col("doc_id").alias("node")).distinct().join(groups, "node", "left") \
+        .select("node", F.coalesce("component", "node").alias("component"))
+    placed = kept(alone)
+    links = confirmed(pairs_between_groups(sets.join(placed.withColumnRenamed("node", "doc_id"), "doc_id")), sets)
+    ends = [placed.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in "ab"]
+    between = links.join(ends[0], "a").join(ends[1], "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
+    merged = components(kept(between)).select(F.col("node").alias("component"), F.col("component").alias("onward"))
+    return placed.join(merged, "component", "left").select("node", F.coalesce("onward", "component").alias("component"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents (doc_id, text) whose sets have a similarity of 0.75 or more.
 
@@ -159,7 +225,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = kept(confirmed(candidates, sets))
     near = firsts.select(F.col("member").alias("doc_id"), "signature").join(crowd, "doc_id", "left_semi")
     more = confirmed(hub_pairs(near, links).join(candidates, ["a", "b"], "left_anti"), sets)
-    groups = components(links.union(more))
+    groups = joined_groups(components(links.union(more)), sets)
     found = signatures.drop("signature").join(firsts.drop("signature"), same, "left") \
         .join(groups.withColumnRenamed("node", "member"), "member", "left")
     group = F.coalesce("component", "member", "doc_id")

@@ -41,6 +41,14 @@ def test_groups_equal_brute_force(spark):
         {(d, len(sets[d]), expected[d], expected[d] == d) for d in sets}
 
 
+def test_a_linked_pair_is_found_in_a_crowd(spark):
+    # All share a long passage; only two in their midst have little text of their own.
+    shared = prose(80, 250)
+    rows = [(i, f"{shared} {prose(1000 + i, 25 if i in (1700, 2100) else 100)}", "en", "a") for i in range(3000)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 1700 if i == 2100 else i for i in range(3000)}
+
+
 def cut_out(rows, length=50):
     first = {}
     for doc_id, text, *_ in sorted(rows, key=lambda r: -r[0]):
