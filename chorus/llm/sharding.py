@@ -19,6 +19,7 @@ from chorus.llm.frames import packed, unpacked
 from chorus.sources.tables import read_table
 
 BINS = 1 << 16
+LARGE_BIN = 1_000_000  # rows that one task numbers in any case
 
 
 def _scattered(*numbers: int) -> int:
@@ -78,7 +79,7 @@ def sharded(docs: DataFrame, shards: int, key: str = "doc_id", virtual_nodes: in
     gives an empty result.
     """
     spark = docs.sparkSession
-    # Rows that share a key are told apart by their content, so none is hot.
+    # Rows that share a key are told apart by their content.
     others = [F.col(f"`{c}`") for c, kind in docs.dtypes if c != key and "map<" not in kind]
     ring = docs.select(packed(docs), F.xxhash64(F.col(f"`{key}`"), *others).alias("tie"),
                        F.xxhash64(F.col(f"`{key}`")).alias("place"))
@@ -87,10 +88,21 @@ def sharded(docs: DataFrame, shards: int, key: str = "doc_id", virtual_nodes: in
     plan = spark.createDataFrame(
         place_bins(counts, shards, virtual_nodes),
         "bin int, rank_from long, rank_to long, shard int, slot_from long")
+    # A key that many rows share fills its bin: such a bin is numbered in parts.
+    usual = sum(counts.values()) / BINS
+    crowded = [b for b, n in counts.items() if n > max(LARGE_BIN, 4 * usual)]
+    large = F.col("bin").isin(crowded)
+    ring = ring.withColumn("part", F.when(large, F.struct("place", F.shiftright("tie", 56).alias("tie"))))
+    parts = ring.where(large).groupBy("bin", "part").count()
+    earlier = Window.partitionBy("bin").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = parts.select("bin", "part", (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
     ranked = ring.withColumn("rank", F.row_number().over(
-        Window.partitionBy("bin").orderBy("place", "tie")).cast("long") - 1)
+        Window.partitionBy("bin", "part").orderBy("place", "tie")).cast("long") - 1)
+    if crowded:
+        ranked = ranked.join(offsets, ["bin", "part"], "left") \
+            .withColumn("rank", F.col("rank") + F.coalesce("offset", F.lit(0)))
     inside = (F.col("rank") >= F.col("rank_from")) & (F.col("rank") < F.col("rank_to"))
-    return unpacked(ranked.join(plan, "bin").where(inside), docs, {
+    return unpacked(ranked.join(F.broadcast(plan), "bin").where(inside), docs, {
         "shard": F.col("shard"), "slot": F.col("slot_from") + F.col("rank") - F.col("rank_from")})
 
 

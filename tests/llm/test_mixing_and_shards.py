@@ -64,6 +64,20 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.sharded(spark.createDataFrame([], SCHEMA), 6).count() == 0
 
 
+def test_a_key_of_many_rows_is_numbered_by_many_tasks(spark, monkeypatch):
+    docs = spark.createDataFrame([(0 if i % 3 else i, i) for i in range(3000)], "doc_id long, number long")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        whole = sharding.sharded(docs, 6).collect()
+        monkeypatch.setattr(sharding, "LARGE_BIN", 100, raising=False)
+        dealt = sharding.sharded(docs, 6).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len({r.task for r in dealt if r.doc_id == 0}) > 1
+    assert sorted(r[:-1] for r in dealt) == sorted(tuple(r) for r in whole)
+
+
 def test_one_more_shard_moves_few_bins():
     counts = dict.fromkeys(range(0, sharding.BINS, 16), 3)
     where = [{(b, r): s for b, a, e, s, _ in sharding.place_bins(counts, n) for r in range(a, e)} for n in (10, 11)]
