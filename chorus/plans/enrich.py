@@ -31,35 +31,40 @@ LABEL_COLUMNS = ("sentiment", "sentiment_score", "topic_label", "topic_confidenc
                  "extracted_keywords", "summary_sentence")
 
 
-def _spread(raw: DataFrame) -> DataFrame:
+ROWS_PER_TASK = 20_000
+
+
+def spread(raw: DataFrame) -> DataFrame:
     """The columns that labelling reads, dealt out evenly: labelling a text costs far
-    more than moving it, and files may be few and large."""
-    return raw.select("feedback_id", "raw_text", "rating").repartition("feedback_id")
+    more than moving it, and files may be few and large. The number of parts follows
+    from the rows; left open, small parts would be put together again."""
+    parts = max(raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // ROWS_PER_TASK))
+    return raw.select("feedback_id", "raw_text", "rating").repartition(parts, "feedback_id")
 
 
 def label_sentiment(raw: DataFrame) -> DataFrame:
-    return lb.label_frame(_spread(raw)).select("feedback_id", "sentiment",
+    return lb.label_frame(spread(raw)).select("feedback_id", "sentiment",
                                                       "sentiment_score")
 
 
 def label_topic(raw: DataFrame) -> DataFrame:
-    return lb.label_frame(_spread(raw)).select("feedback_id", "topic_label",
+    return lb.label_frame(spread(raw)).select("feedback_id", "topic_label",
                                                       "topic_confidence")
 
 
 def extract_keywords(raw: DataFrame) -> DataFrame:
-    return lb.with_keywords(lb.with_tokens(_spread(raw))).select(
+    return lb.with_keywords(lb.with_tokens(spread(raw))).select(
         "feedback_id", "extracted_keywords")
 
 
 def summarize_feedback(raw: DataFrame) -> DataFrame:
-    return lb.with_summary(lb.with_keywords(lb.with_tokens(_spread(raw)))) \
+    return lb.with_summary(lb.with_keywords(lb.with_tokens(spread(raw)))) \
         .select("feedback_id", "summary_sentence")
 
 
 def label_items(raw: DataFrame) -> DataFrame:
     """All labels for each item."""
-    return lb.label_frame(_spread(raw)).select("feedback_id", *LABEL_COLUMNS)
+    return lb.label_frame(spread(raw)).select("feedback_id", *LABEL_COLUMNS)
 
 
 def pending_items(store: FeedbackStore, run: str | None = None) -> DataFrame:
@@ -86,20 +91,33 @@ def _run(store: FeedbackStore, pending: DataFrame, label: Callable[[DataFrame],
         raise
 
 
-def _finish(store: FeedbackStore, labelled: DataFrame, model_name: str, now: dt.datetime,
-            run: str, started: dt.datetime, trigger: str,
-            attempted: DataFrame) -> tuple[DataFrame, int, int]:
-    """Validate, number and append label rows; log the run."""
+def judged_labels(labelled: DataFrame, model_name: str, now: dt.datetime,
+                  version: str = PROCESSING_VERSION) -> DataFrame:
+    """Label rows, without an id yet, with the table's rules that they break."""
     rows = labelled.select(
         "feedback_id", *LABEL_COLUMNS, F.lit(model_name).alias("ai_model_used"),
-        F.lit(as_utc(now)).alias("processed_at"), F.lit(PROCESSING_VERSION).alias("processing_version"),
+        F.lit(as_utc(now)).alias("processed_at"), F.lit(version).alias("processing_version"),
         F.lit(0).cast("long").alias("processed_id"))
-    checked = rows.withColumn("violations", violations(processed_rules())).checkpoint()
-    valid = checked.filter(F.size("violations") == 0).drop("violations", "processed_id")
+    return rows.withColumn("violations", violations(processed_rules()))
+
+
+def valid_only(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.size("violations") == 0).drop("violations", "processed_id")
+
+
+def new_label_rows(store: FeedbackStore, valid: DataFrame, run: str) -> DataFrame:
+    """Give label rows ids after the stored ones, in the order of their items."""
     start = _next_processed_id(store, run)
     numbered = number_rows(valid.withColumn("_file", F.lit("")), file_col="_file",
                            row_col="feedback_id", out="_pos")
-    numbered = numbered.withColumn("processed_id", F.lit(start) + F.col("_pos"))
+    return numbered.withColumn("processed_id", F.lit(start) + F.col("_pos"))
+
+
+def _finish(store: FeedbackStore, labelled: DataFrame, model_name: str, now: dt.datetime,
+            run: str, started: dt.datetime, trigger: str,
+            attempted: DataFrame) -> tuple[DataFrame, int, int]:
+    """Validate, number and append label rows; log the run."""
+    numbered = new_label_rows(store, valid_only(judged_labels(labelled, model_name, now).checkpoint()), run)
     appended = store.append("processed_feedback", numbered, run)
     done = appended.count()
     failed = attempted.count() - done

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chorus.functions.dates import today_utc, utc_now
 from chorus.operators import classify, sketches
 from chorus.operators.ordering import number_rows
-from chorus.plans import enrich, ingest, snapshots, views
+from chorus.plans import enrich, ingest, snapshots, upkeep, views
 from chorus.session import work_folder
 from chorus.sources import exports
 from chorus.sources.store import FeedbackStore
@@ -139,6 +139,20 @@ def store_report_views_job(spark: SparkSession, folder: str, model: enrich.Batch
     return views.view_rows(spark)
 
 
+# Upkeep of what is stored.
+
+def repair_store_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Repair the store; the rows that were removed or changed."""
+    return upkeep.repair_store(seeded_store(spark, folder, store_root))
+
+
+def relabel_store_job(spark: SparkSession, folder: str, model: enrich.BatchModel = enrich.rating_model,
+                      model_name: str = "star-rating-baseline", version: str = "v2.0",
+                      store_root: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Give all labelled items new labels by ``model``; old and new label of each."""
+    return upkeep.relabel_store(seeded_store(spark, folder, store_root), model, model_name, version, now)
+
+
 # Learned classifiers and keyword sketches.
 
 def sentiment_classifier_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 Layout::
 
-    <root>/generations/gen=<n>/          marker rows; the largest n is current
+    <root>/generations/                  marker rows; the largest n is current
     <root>/gen=<n>/raw_feedback/batch=<b>/
     <root>/gen=<n>/processed_feedback/batch=<b>/
+    <root>/steps/                        finished steps of runs that take several
+    <root>/repairs/batch=<b>/
     <root>/run_log/batch=<b>/
     <root>/quarantine/batch=<b>/
     <root>/topic_spike_alerts/version=<v>/   the largest v is current
@@ -13,9 +15,9 @@ Layout::
 Append-only tables are partitioned by the id of the load or labelling run
 that wrote them and are written with dynamic partition overwrite: a run
 that is restarted rewrites exactly its own partition, so no row is ever
-stored twice.  Deleting feedback writes a new generation of both the item
-and label tables and then its marker, so readers switch from one complete
-pair to the next.  Snapshot tables (alerts) are versioned the same way.
+stored twice.  Deleting, repairing or relabelling feedback writes a new generation
+of the tables that change and then its marker, which names the folder of each
+table, so readers switch from one complete pair to the next.  Snapshot tables (alerts) are versioned the same way.
 The store assumes one writer at a time.
 """
 
@@ -26,7 +28,7 @@ import uuid
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -46,13 +48,23 @@ QUARANTINE = T.StructType([
     T.StructField("quarantined_at", T.TimestampType(), True),
 ])
 
+# Stored rows that a repair removed or changed, and why.
+REPAIRS = T.StructType([
+    T.StructField("table_name", T.StringType(), True),
+    T.StructField("row_id", T.LongType(), True),
+    T.StructField("reason", T.StringType(), True),
+])
+
 _BATCHED = {
     "raw_feedback": RAW_FEEDBACK,
     "processed_feedback": PROCESSED_FEEDBACK,
     "run_log": RUN_LOG,
     "quarantine": QUARANTINE,
+    "repairs": REPAIRS,
 }
 _GENERATIONAL = ("raw_feedback", "processed_feedback")
+# A marker names the generation whose folder has each table; without a name it is its own.
+_MARK = "gen long, raw_feedback long, processed_feedback long"
 
 
 def _with(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
@@ -127,10 +139,10 @@ class FeedbackStore:
             store._write_batch(f"{store._gen_path(gen)}/{table}",
                                rows.select(*[F.col(f.name).cast(f.dataType) for f in schema]),
                                "seed")
-        for table in ("run_log", "quarantine"):
+        for table in ("run_log", "quarantine", "repairs"):
             empty_rows = spark.createDataFrame([], _BATCHED[table])
             store._write_batch(f"{store.root}/{table}", empty_rows, "seed")
-        store._mark_generation(gen)
+        store._mark_generation(gen, dict.fromkeys(_GENERATIONAL, gen))
         return store
 
     def exists(self) -> bool:
@@ -140,20 +152,36 @@ class FeedbackStore:
 
     # ---- paths ----------------------------------------------------------
     def _generations(self) -> DataFrame:
-        return self.spark.read.schema("gen long").json(f"{self.root}/generations")
+        return self.spark.read.schema(_MARK).json(f"{self.root}/generations")
 
     def _gen_path(self, gen: int) -> str:
         return f"{self.root}/gen={gen}"
 
-    def generation(self) -> int:
-        value = self._generations().agg(F.max("gen")).first()[0]
-        if value is None:
+    def _mark(self, gen: int | None = None) -> Row:
+        """The marker of a generation, by default of the current one."""
+        marks = self._generations()
+        mark = (marks if gen is None else marks.filter(F.col("gen") == gen)) \
+            .orderBy(F.col("gen").desc_nulls_last()).first()
+        if mark is None:
             raise RuntimeError(f"no complete generation in {self.root}")
-        return int(value)
+        return mark
 
-    def _mark_generation(self, gen: int) -> None:
-        self.spark.createDataFrame([(gen,)], "gen long").write.mode("append") \
-            .json(f"{self.root}/generations")
+    def generation(self) -> int:
+        return self._mark().gen
+
+    def _mark_generation(self, gen: int, folders: dict[str, int]) -> None:
+        self.spark.createDataFrame([(gen, *(folders[t] for t in _GENERATIONAL))], _MARK) \
+            .write.mode("append").json(f"{self.root}/generations")
+
+    # ---- runs of several steps -------------------------------------------
+    def once(self, run: str, step: str, work: Callable[[], object]) -> None:
+        """Do a step of a run, unless an earlier attempt of that run finished it."""
+        path = f"{self.root}/steps"
+        done = if_there(lambda: self.spark.read.schema("run string, step string").json(path))
+        if done is None or not done.filter((F.col("run") == run) & (F.col("step") == step)).take(1):
+            work()
+            self.spark.createDataFrame([(run, step)], "run string, step string") \
+                .write.mode("append").json(path)
 
     def table_path(self, table: str) -> str:
         """Folder of a table (current generation for items and labels)."""
@@ -161,7 +189,8 @@ class FeedbackStore:
 
     def _table_path(self, table: str, gen: int | None = None) -> str:
         if table in _GENERATIONAL:
-            return f"{self._gen_path(self.generation() if gen is None else gen)}/{table}"
+            mark = self._mark(gen)
+            return f"{self._gen_path(mark.gen if mark[table] is None else mark[table])}/{table}"
         return f"{self.root}/{table}"
 
     # ---- batched tables -------------------------------------------------
@@ -218,15 +247,23 @@ class FeedbackStore:
         return self.read("quarantine")
 
     # ---- generations ----------------------------------------------------
-    def replace_feedback(self, raw: DataFrame, labels: DataFrame) -> int:
-        """Write a new generation of both tables and switch to it."""
-        gen = self.generation() + 1
+    def replace_feedback(self, raw: DataFrame | None = None,
+                         labels: DataFrame | None = None) -> int:
+        """Write a new generation of the given tables (rows with their batch) and switch
+        to it; a table that is left out stays as and where it is."""
+        mark = self._mark()
+        gen = mark.gen + 1
+        folders = {t: mark.gen if mark[t] is None else mark[t] for t in _GENERATIONAL}
         for table, rows in (("raw_feedback", raw), ("processed_feedback", labels)):
+            if rows is None:
+                continue
             schema = _BATCHED[table]
             cols = [F.col(f.name).cast(f.dataType) for f in schema] + [F.col(BATCH)]
-            rows.select(*cols).write.mode("overwrite").partitionBy(BATCH) \
-                .parquet(f"{self._gen_path(gen)}/{table}")
-        self._mark_generation(gen)
+            # All of the folder goes, so that nothing of an attempt that stopped stays.
+            rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+                .partitionBy(BATCH).parquet(f"{self._gen_path(gen)}/{table}")
+            folders[table] = gen
+        self._mark_generation(gen, folders)
         return gen
 
     def read_with_batch(self, table: str, gen: int | None = None) -> DataFrame:
