@@ -144,8 +144,9 @@ def label_new_items(store: FeedbackStore, items: DataFrame, run: str,
     """Label those of ``items`` (new stored rows) that have no label row yet,
     as run ``run``; used by the streaming labeller for each micro-batch."""
     labelled = store.labels(exclude_batch=run).select("feedback_id")
-    pending = items.select("feedback_id", "raw_text", "rating") \
-        .join(labelled, "feedback_id", "left_anti")
+    stored = store.raw(with_flags=False).select("feedback_id")
+    pending = items.select("feedback_id", "raw_text", "rating").dropDuplicates(["feedback_id"]) \
+        .join(stored, "feedback_id", "left_semi").join(labelled, "feedback_id", "left_anti")
     return _run(store, pending, label_items, model_name, now, run, trigger)
 
 

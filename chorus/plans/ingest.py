@@ -1,11 +1,12 @@
 """Loading channel exports into the feedback store.
 
-One load is one plan: canonical rows -> blank rows dropped -> text cut ->
-rule check (rule breakers quarantined, or their whole export rejected) ->
-first occurrence per (source, source_id) in file order -> items already
-stored skipped (anti join) -> consecutive ids after the stored maximum ->
-append as the run's own partition -> one run log row.  The only values the
-driver sees are counts and the stored maximum id.
+A load first decides what happens to each record: blank, invalid, stored
+already, a repetition of an earlier record, or inserted under a new id. This
+takes the records' keys and places only. The texts are then read once more and
+joined to the decisions, so that they are moved a single time. Invalid records
+go to the quarantine, or keep their whole export out. New items are appended as
+the run's own partition, and the run is logged. The only values the driver sees
+are counts and the stored maximum id.
 
 Each load has an id of its own. Running it again under that id replaces its own
 partition, so a restart after a failure finishes the load without storing any
@@ -15,14 +16,16 @@ row twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chorus.functions.dates import as_utc, utc_now
-from chorus.operators.ordering import FILE_COL, ROW_COL, first_per_key, number_rows
-from chorus.operators.quality import blank_counts, raw_rules, violations
+from chorus.functions.text import has_text
+from chorus.operators.ordering import FILE_COL, ROW_COL, number_rows
+from chorus.operators.quality import raw_rules, truncate_text, violations
 from chorus.schemas import EXPORT_PROFILES
 from chorus.sources import csv as csvsrc
 from chorus.sources.exports import cleaned, positioned
@@ -43,9 +46,10 @@ class FileBatch:
 
 
 def multi_file_ingest(spark: SparkSession, paths: str | list[str], dataset: str | None = None,
-                      max_rows: int | None = None) -> FileBatch:
+                      max_rows: int | None = None, by_arrival: bool = False) -> FileBatch:
     """Canonical rows of one file, a folder of ``*.csv`` files, or a list of
-    such paths; each file routed to its channel profile by name."""
+    such paths; each file routed to its channel profile by name. Files are taken in
+    the order of their names, or ``by_arrival``."""
     listing = csvsrc.FileListing()
     for p in [paths] if isinstance(paths, str) else paths:
         found = csvsrc.list_csv_files(spark, p)
@@ -61,7 +65,7 @@ def multi_file_ingest(spark: SparkSession, paths: str | list[str], dataset: str
             by_profile.setdefault(profile, []).append(f)
     frames = []
     for profile, files in by_profile.items():
-        records = csvsrc.cap_rows(csvsrc.csv_scan(spark, files), max_rows)
+        records = csvsrc.cap_rows(csvsrc.csv_scan(spark, files, by_arrival), max_rows)
         mapped = normalize(records, PROFILES[profile], keep=(FILE_COL, ROW_COL))
         frames.append(mapped.select(
             F.lit(PROFILE_EXPORT[profile]).alias("export"),
@@ -79,33 +83,72 @@ def stamp_ingest(rows: DataFrame, now: dt.datetime) -> DataFrame:
     return rows.withColumns({"is_processed": F.lit(False), "ingested_at": F.lit(as_utc(now))})
 
 
-def assign_ids(rows: DataFrame, start: int, order_file: str = FILE_COL,
-               order_row: str = ROW_COL) -> DataFrame:
-    """feedback_id = start + position in (file, row) order: consecutive,
-    independent of how the batch is split across workers."""
-    numbered = number_rows(rows, file_col=order_file, row_col=order_row, out="_pos")
-    return numbered.withColumn("feedback_id", F.lit(start) + F.col("_pos")).drop("_pos")
-
-
 def stored_max_id(raw: DataFrame) -> int:
     value = raw.agg(F.max("feedback_id")).first()[0]
     return int(value) if value is not None else 0
 
 
-def new_items(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Batch rows whose (source, source_id) is neither stored nor taken by an
-    earlier batch row; NULL ids always pass."""
-    known = F.col("source_id").isNotNull()
-    firsts = first_per_key(batch.filter(known), ["source", "source_id"], [FILE_COL, ROW_COL])
-    keys = stored.filter(known).select("source", "source_id").distinct()
-    # Rows without an id match nothing; in the join they would all meet in one task.
-    return firsts.join(keys, ["source", "source_id"], "left_anti").unionByName(batch.filter(~known))
-
-
 def with_violations(rows: DataFrame) -> DataFrame:
     return rows.withColumn("violations", violations(raw_rules()))
 
 
+PLACE = [FILE_COL, ROW_COL]
+FATES = ("blank", "invalid", "stored", "repeated", "inserted")
+
+
+def with_fates(rows: DataFrame, stored: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """What a load does with each canonical row, without its text.
+
+    Returns export, place, source, source_id and fate: 'blank', 'invalid' (it breaks a
+    store rule), 'stored' (the store has its source and source_id), 'repeated' (an
+    earlier valid row has them) or 'inserted'. Rows without a source_id match nothing.
+    With ``on_error='fail'``, valid rows of an export with an invalid one are 'rejected'.
+    """
+    broken = F.size(violations(raw_rules())) > 0
+    judged = truncate_text(rows).select(
+        "export", *PLACE, "source", "source_id",
+        F.when(~has_text(F.col("raw_text")), "blank").when(broken, "invalid").alias("fate")).checkpoint()
+    if on_error == "fail":
+        bad = judged.filter(F.col("fate") == "invalid").select("export", F.lit("rejected").alias("_bad")).distinct()
+        judged = judged.join(F.broadcast(bad), "export", "left") \
+            .withColumn("fate", F.coalesce("fate", "_bad")).drop("_bad")
+    keys = ["source", "source_id"]
+    matching = F.col("fate").isNull() & F.col("source_id").isNotNull()
+    named = judged.filter(matching)
+    firsts = named.groupBy(*keys).agg(F.min(F.struct(*PLACE)).alias("_first"))
+    known = stored.filter(F.col("source_id").isNotNull()).select(*keys).distinct().withColumn("_stored", F.lit(True))
+    fate = F.when(F.col("_stored"), "stored").when(F.struct(*PLACE) > F.col("_first"), "repeated").otherwise("inserted")
+    # Rows without an id match nothing; in the joins they would all meet in one task.
+    return named.join(firsts, keys).join(known, keys, "left").withColumn("fate", fate).select(*judged.columns) \
+        .unionByName(judged.filter(~matching).withColumn("fate", F.coalesce("fate", F.lit("inserted"))))
+
+
+def append_inserted(store: FeedbackStore, rows: DataFrame, fates: DataFrame, start: int,
+                    now: dt.datetime, run: str) -> DataFrame:
+    """Store the rows that ``fates`` has as inserted, with consecutive ids after
+    ``start`` in the order of exports, files and records."""
+    chosen = fates.filter(F.col("fate") == "inserted").select(F.concat_ws("/", "export", FILE_COL).alias("_order"), *PLACE)
+    numbered = number_rows(chosen, file_col="_order", out="_position").select(
+        *PLACE, (F.lit(start) + F.col("_position")).alias("feedback_id"))
+    return store.append("raw_feedback", stamp_ingest(truncate_text(rows).join(numbered, PLACE), now), run)
+
+
+def quarantine_invalid(store: FeedbackStore, rows: DataFrame, fates: DataFrame, now: dt.datetime,
+                       run: str) -> DataFrame:
+    """Put rule-breaking rows into the quarantine, with their rules and their position
+    among their export's rows with text."""
+    invalid = invalid_rows(rows)
+    if "invalid" in {r.fate for r in fates.select("fate").distinct().collect()}:
+        places = number_rows(fates.filter(F.col("fate") != "blank").select("export", *PLACE, "fate"), ["export"], out="row")
+        places = places.filter(F.col("fate") == "invalid").select(*PLACE, "row")
+        return store.append("quarantine", invalid.join(places, PLACE).withColumn("quarantined_at", F.lit(as_utc(now))), run)
+    return store.read("quarantine", only_batch=run)
+
+
+def invalid_rows(rows: DataFrame) -> DataFrame:
+    return with_violations(cleaned(rows)).filter(F.size("violations") > 0)
+
+
 @dataclass
 class LoadResult:
     appended: DataFrame
@@ -114,32 +157,35 @@ class LoadResult:
     error: str | None
     run: DataFrame
     quarantined: DataFrame
-    blank: DataFrame  # per export, the rows dropped because their text is blank
+    fates: DataFrame  # what happened to each record
 
+    @property
+    def blank(self) -> DataFrame:
+        """Per export, the rows dropped because their text is blank."""
+        return self.fates.groupBy("export").agg(F.count_if(F.col("fate") == "blank").alias("dropped"))
 
-def _export_order_file() -> F.Column:
-    return F.concat_ws("/", F.col("export"), F.col(FILE_COL))
 
-
-def _append(store: FeedbackStore, valid: DataFrame, now: dt.datetime, run: str) -> DataFrame:
-    stored = store.raw(with_flags=False, exclude_batch=run)
-    fresh = new_items(valid, stored)
-    if "export" in fresh.columns:
-        fresh = fresh.withColumn(FILE_COL, _export_order_file())
-    numbered = assign_ids(fresh, stored_max_id(stored))
-    return store.append("raw_feedback", stamp_ingest(numbered, now), run)
+def reconciliation(fates: DataFrame, exports: Sequence[str]) -> DataFrame:
+    """Per export, its records and how many of them had each fate; exports without any
+    record are included."""
+    counts = fates.groupBy("export").agg(
+        F.count("*").alias("records"), *[F.count_if(F.col("fate") == fate).alias(fate) for fate in FATES])
+    names = fates.sparkSession.createDataFrame([(e,) for e in exports], "export string")
+    return names.join(counts, "export", "left").na.fill(0)
 
 
 def append_new_feedback(store: FeedbackStore, rows: DataFrame, now: dt.datetime,
                         run: str | None = None) -> tuple[DataFrame, int]:
     """Append canonical rows (in file order) that are not stored yet.
 
-    Rows breaking a store rule cannot be stored and are left out.  Returns
-    the appended rows as stored and their number.
+    Rows breaking a store rule go to the quarantine. Returns the appended rows as
+    stored and their number.
     """
     run = run or new_run("load")
-    valid = with_violations(rows).filter(F.size("violations") == 0).drop("violations")
-    appended = _append(store, valid, now, run)
+    stored = store.raw(with_flags=False, exclude_batch=run)
+    fates = with_fates(rows, stored).checkpoint()
+    quarantine_invalid(store, rows, fates, now, run)
+    appended = append_inserted(store, rows, fates, stored_max_id(stored), now, run)
     return appended, appended.count()
 
 
@@ -186,23 +232,18 @@ def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | Non
     now = now or started
     run = run or new_run("load")
     try:
-        # Cut the lineage once: the checked batch feeds the quarantine, the
-        # rejection check and the append.
-        checked = prepare_rows(rows).checkpoint()
-        bad = F.size("violations") > 0
+        stored = store.raw(with_flags=False, exclude_batch=run)
+        fates = with_fates(rows, stored, on_error).checkpoint()
         rejected: list[str] = []
         if on_error == "fail":
             # Exports with a rule breaker append nothing; their bad rows are
             # returned for the report, not stored.
-            rejected = sorted(r.export for r in checked.filter(bad).select("export").distinct()
+            rejected = sorted(r.export for r in fates.filter(F.col("fate") == "invalid").select("export").distinct()
                               .collect())
-            quarantined = checked.filter(bad)
+            quarantined = invalid_rows(rows)
         else:
-            quarantined = store.append("quarantine", checked.filter(bad).withColumn(
-                "quarantined_at", F.lit(as_utc(now))), run)
-        valid = checked.filter(~bad & ~F.col("export").isin(*rejected) if rejected else ~bad) \
-            .drop("violations", "row")
-        appended = _append(store, valid, now, run)
+            quarantined = quarantine_invalid(store, rows, fates, now, run)
+        appended = append_inserted(store, rows, fates, stored_max_id(stored), now, run)
         count = appended.count()
         notes = []
         if rejected:
@@ -217,17 +258,17 @@ def ingest_exports(store: FeedbackStore, rows: DataFrame, now: dt.datetime | Non
         raise
     run_row = log_run(store, started, utc_now(), run, rows_ingested=count, status=status,
                       error=error, trigger=trigger)
-    return LoadResult(appended, count, status, error, run_row, quarantined, blank_counts(rows))
+    return LoadResult(appended, count, status, error, run_row, quarantined, fates)
 
 
 def ingest_preview(rows: DataFrame, n: int = 3) -> DataFrame:
     """Dry run: per export, the rows a load would insert (before the check
-    against stored items) and its first ``n`` cleaned rows."""
-    # Numbered once, then counted and cut from the checkpoint.
-    kept = positioned(cleaned(rows)).checkpoint()
+    against stored items) and its first ``n`` cleaned rows. Nothing is written."""
+    kept = cleaned(rows)
     counts = kept.groupBy("export").agg(F.count(F.lit(1)).alias("would_insert"))
-    first = kept.filter(F.col("row") <= n)
+    # Each task passes on its first n rows only.
+    position = F.row_number().over(Window.partitionBy("export").orderBy(*PLACE))
+    first = kept.withColumn("position", position).filter(F.col("position") <= n)
     return first.join(counts, "export").select(
-        "export", "would_insert", F.col("row").cast("int").alias("position"), "source",
-        "raw_text", "rating", "feedback_date").orderBy("export", "position")
-
+        "export", "would_insert", "position", "source", "raw_text", "rating", "feedback_date") \
+        .orderBy("export", "position")

@@ -16,6 +16,7 @@ from chorus.functions.dates import today_utc, utc_now
 from chorus.operators import classify, sketches
 from chorus.operators.ordering import number_rows
 from chorus.plans import enrich, ingest, snapshots, upkeep, views
+from chorus.schemas import EXPORT_PROFILES
 from chorus.session import work_folder
 from chorus.sources import exports
 from chorus.sources.store import FeedbackStore
@@ -38,6 +39,14 @@ def ingest_exports_job(spark: SparkSession, folder: str, store_root: str | None
     return result.appended
 
 
+def load_files_job(spark: SparkSession, files: str, store: FeedbackStore) -> DataFrame:
+    """Load a folder of channel CSV files; per export, what happened to its records."""
+    found = ingest.multi_file_ingest(spark, files)
+    if found.rows is None:
+        raise ValueError(f"no file in {files} belongs to a known channel")
+    return ingest.reconciliation(ingest.ingest_exports(store, found.rows, missing=found.missing).fates, tuple(EXPORT_PROFILES))
+
+
 def ingest_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_preview(exports.all_canonical(spark, folder))
 

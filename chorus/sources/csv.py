@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv as pycsv
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,14 @@ from pyspark.sql import types as T
 from chorus.functions.text import na_to_null
 from chorus.operators.ordering import FILE_COL, ROW_COL
 
+HEADERS_AT_ONCE = 16
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -82,33 +85,45 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 def group_by_header(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
     groups: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        groups.setdefault(read_header(spark, f), []).append(f)
+    with ThreadPool(HEADERS_AT_ONCE) as pool:
+        for f, header in zip(files, pool.map(lambda path: read_header(spark, path), files)):
+            groups.setdefault(header, []).append(f)
     return groups
 
 
-def _scan(spark: SparkSession, header: tuple[str, ...], files: list[str]) -> DataFrame:
+def open_quotes(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Whether each file has a quote without an end: file, ``_open``."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return spark.read.text(files).groupBy(F.col("_metadata.file_path").alias(FILE_COL)) \
+        .agg((F.sum(quotes) % 2 == 1).alias("_open"))
+
+
+def _scan(spark: SparkSession, header: tuple[str, ...], files: list[str], by_arrival: bool) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     df = spark.read.options(**READ_OPTIONS).schema(schema).csv(files)
     tagged = df.select(*[F.col(f"`{c}`") for c in header],
                        F.col("_metadata.file_path").alias(FILE_COL),
+                       F.unix_micros(F.col("_metadata.file_modification_time")).alias("_arrival"),
                        F.monotonically_increasing_id().alias("_id"))
     # One row per file: bounded by the file count, so it is broadcast and a
     # file holding most of the rows never funnels into one join task.
-    first = tagged.groupBy(FILE_COL).agg(F.min("_id").alias("_first"))
+    first = tagged.groupBy(FILE_COL).agg(F.min("_id").alias("_first")).join(open_quotes(spark, files), FILE_COL)
+    unclosed = F.concat(FILE_COL, F.lit(": a quote is not closed"))
+    index = F.when(F.col("_open"), F.raise_error(unclosed).cast("long")).otherwise(F.col("_id") - F.col("_first"))
+    place = F.concat(F.lpad(F.col("_arrival").cast("string"), 20, "0"), F.lit(" "), FILE_COL) if by_arrival else F.col(FILE_COL)
     return tagged.join(F.broadcast(first), FILE_COL).select(
-        *[na_to_null(F.col(f"`{c}`")).alias(c) for c in header], FILE_COL,
-        (F.col("_id") - F.col("_first")).alias(ROW_COL))
+        *[na_to_null(F.col(f"`{c}`")).alias(c) for c in header], place.alias(FILE_COL), index.alias(ROW_COL))
 
 
-def csv_scan(spark: SparkSession, files: list[str]) -> DataFrame:
+def csv_scan(spark: SparkSession, files: list[str], by_arrival: bool = False) -> DataFrame:
     """All records of the files as text columns bound by header name.
 
     Empty fields and NA tokens are NULL; other text is kept exactly.  Rows
     carry their file (``_file``) and 0-based record index in it (``_row``).
-    A file whose header lacks a column gets NULL in it.
+    A file whose header lacks a column gets NULL in it. With ``by_arrival``, ``_file``
+    begins with the file's time, so that files sort in the order in which they came.
     """
-    frames = [_scan(spark, header, group) for header, group in group_by_header(spark, files).items()]
+    frames = [_scan(spark, header, group, by_arrival) for header, group in group_by_header(spark, files).items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

@@ -83,3 +83,14 @@ def test_unparseable_file_fails_the_read(spark, scratch_dir):
         f.write('Id,Text\n1,"fine"\n2,"one",extra,fields\n')
     with pytest.raises(Exception):
         csvsrc.csv_scan(spark, [path]).collect()
+
+
+# Made-up broken files: one open quote, an open quote in the last field, two open ones.
+@pytest.mark.parametrize("records", ['1,"fine"\n2,"open\n3,next\n', '1,fine\n"2,open\n3,next\n', '1,"open\n2,"open\n3,x\n',
+                                     '1,"open\n2,"x"\n', '1,"closed" and more\n'])
+def test_unclosed_quotes_fail_the_read(spark, scratch_dir, records):
+    path = os.path.join(scratch_dir, "amazon_open.csv")
+    with open(path, "w") as f:
+        f.write("Id,Text\n" + records)
+    with pytest.raises(Exception):
+        csvsrc.csv_scan(spark, [path]).collect()
