@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.functions.dates import epoch_seconds_to_date, text_to_date
+from chorus.functions.dates import epoch_seconds_to_date, text_to_date, today_utc
 from chorus.functions.text import rating_value
 from chorus.operators import enriched as en
-from chorus.operators import quality, reports, topk, windows
+from chorus.operators import evaluation, phrases, quality, reports, themes, topk, windows
 from chorus.plans import dashboard
 from chorus.sources import exports
 from chorus.sources.tables import raw_and_labels, read_table
@@ -259,3 +259,16 @@ def model_rating_agreement_job(spark: SparkSession, folder: str) -> DataFrame:
 def channel_response_backlog_job(spark: SparkSession, folder: str) -> DataFrame:
     raw, labels = raw_and_labels(spark, folder)
     return reports.channel_response_backlog(raw, labels)
+
+
+def emerging_phrases_job(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    return phrases.emerging_phrases(read_table(spark, folder, "raw_feedback"), as_of or today_utc())
+
+
+def evaluate_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.evaluate_models(read_table(spark, folder, "processed_feedback"),
+                                      read_table(spark, folder, "item_annotations"))
+
+
+def discover_themes_job(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    return themes.discover_themes(read_table(spark, folder, "raw_feedback"), k)

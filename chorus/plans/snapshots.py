@@ -12,12 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chorus.functions.dates import as_utc
-from chorus.functions.dates import EPOCH
+from chorus.functions.dates import EPOCH, as_utc, week_start
 from chorus.functions.numeric import count_where, pct, round_ratio, unscaled
 from chorus.operators.enriched import feedback_enriched
 from chorus.operators.windows import topic_spikes
-from chorus.schemas import SOURCES, TOPIC_SPIKE_ALERTS
+from chorus.schemas import SOURCES, TOPIC_SPIKE_ALERTS, WEEKLY_SUMMARY
 from chorus.sources.store import FeedbackStore
 
 # ---- weekly summary ------------------------------------------------------
@@ -78,6 +77,45 @@ def refresh_weekly_summary(store: FeedbackStore, now: dt.datetime,
     return store.weekly_summary()
 
 
+def touched_weeks(raw: DataFrame, labels: DataFrame, since: dt.datetime) -> list[dt.date]:
+    """Weeks that have a labelled item whose item or label row came after ``since``."""
+    later = F.lit(as_utc(since))
+    items = raw.filter(F.col("feedback_date").isNotNull()).select("feedback_id", "feedback_date", "ingested_at")
+    marks = labels.select("feedback_id", "processed_at")
+    new = items.join(marks.filter(F.col("processed_at") > later), "feedback_id").select("feedback_date").union(
+        items.filter(F.col("ingested_at") > later).join(marks, "feedback_id").select("feedback_date"))
+    # One row per week at most.
+    return [r.week for r in new.select(week_start("feedback_date").alias("week")).distinct().collect()]
+
+
+COMPARED = ("total_feedback", "negative_pct", "avg_sentiment_score", "top_topic")
+
+
+def refresh_changed_weeks(store: FeedbackStore, last_run: dt.datetime, now: dt.datetime) -> DataFrame:
+    """Bring the stored summary up to date after loads and labels since ``last_run``.
+
+    Only weeks that gained a labelled item are computed, and only those with another
+    value than before are written. Returns old and new figures of each changed row;
+    a row for all channels has no source.
+    """
+    raw, labels = store.feedback()
+    weeks = touched_weeks(raw, labels, last_run)
+    rows = weekly_summary_rows(feedback_enriched(raw, labels), now, weeks)
+    fresh = (rows if weeks else rows.limit(0)).checkpoint()
+    key, ignored = ["week_start", "source"], ("summary_id", "computed_at")
+    values = [c for c in fresh.columns if c not in key and c not in ignored]
+    old = store.weekly_summary().select(*key, F.struct(*values).alias("old"))
+    same = (F.col("n.week_start") == F.col("o.week_start")) & F.col("n.source").eqNullSafe(F.col("o.source"))
+    compared = fresh.select(*key, F.struct(*[F.col(c).cast(WEEKLY_SUMMARY[c].dataType).alias(c) for c in values])
+                            .alias("new")).alias("n").join(old.alias("o"), same, "left")
+    changed = compared.filter(~F.col("new").eqNullSafe(F.col("old"))).select(
+        "n.week_start", "n.source", *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in COMPARED for side in ("old", "new")]) \
+        .checkpoint()
+    if changed.take(1):
+        store.write_weekly_summary(fresh.join(changed.select("week_start").distinct(), "week_start", "left_semi"))
+    return changed
+
+
 # ---- spike alerts ---------------------------------------------------------
 
 MAX_CHANGE = 10_000

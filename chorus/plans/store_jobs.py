@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.functions.dates import today_utc, utc_now
+from chorus.functions.dates import as_utc, today_utc, utc_now
 from chorus.operators import classify, sketches
+from chorus.operators.enriched import feedback_enriched
 from chorus.operators.ordering import number_rows
 from chorus.plans import enrich, ingest, snapshots, upkeep, views
 from chorus.schemas import EXPORT_PROFILES
@@ -84,6 +85,19 @@ def weekly_summary_job(spark: SparkSession, folder: str, store_root: str | None
     return snapshots.refresh_weekly_summary(store, now or utc_now())
 
 
+def refresh_weekly_summary_job(spark: SparkSession, folder: str, last_run: dt.datetime,
+                               store_root: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """What changes in the published summary by all that came after ``last_run``. A
+    store without a summary first gets the one of that time."""
+    store = seeded_store(spark, folder, store_root)
+    if not store.weekly_summary().take(1):
+        raw, labels = store.feedback()
+        then = F.lit(as_utc(last_run))
+        known = feedback_enriched(raw.filter(F.col("ingested_at") <= then), labels.filter(F.col("processed_at") <= then))
+        store.write_weekly_summary(snapshots.weekly_summary_rows(known, last_run))
+    return snapshots.refresh_changed_weeks(store, last_run, now or utc_now())
+
+
 def spike_alerts_job(spark: SparkSession, folder: str, store_root: str | None = None,
                      as_of: dt.date | None = None, now: dt.datetime | None = None) -> DataFrame:
     store = seeded_store(spark, folder, store_root)
