@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from chorus.functions.dates import epoch_seconds_to_date, text_to_date, today_utc
 from chorus.functions.text import rating_value
 from chorus.operators import enriched as en
-from chorus.operators import evaluation, phrases, quality, reports, themes, topk, windows
+from chorus.operators import evaluation, phases, phrases, quality, reports, themes, topk, windows
+from chorus.operators.ordering import FILE_COL, ROW_COL
 from chorus.plans import dashboard
 from chorus.sources import exports
 from chorus.sources.tables import raw_and_labels, read_table
@@ -213,8 +214,9 @@ def truncate_text_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_raw_job(spark: SparkSession, folder: str) -> DataFrame:
-    rows = exports.positioned(exports.cleaned(exports.all_canonical(spark, folder)))
-    return quality.validate_raw(rows).select("export", "row", "violations")
+    # The texts are judged where they are read; only their places are numbered.
+    judged = quality.validate_raw(exports.cleaned(exports.all_canonical(spark, folder)))
+    return exports.positioned(judged.select("export", FILE_COL, ROW_COL, "violations")).select("export", "row", "violations")
 
 
 def validate_processed_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,3 +274,12 @@ def evaluate_models_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def discover_themes_job(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return themes.discover_themes(read_table(spark, folder, "raw_feedback"), k)
+
+
+def calibrate_confidence_job(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.calibrated_confidence(read_table(spark, folder, "processed_feedback"),
+                                            read_table(spark, folder, "item_annotations"))
+
+
+def product_turning_points_job(spark: SparkSession, folder: str, min_reviews: int = 5) -> DataFrame:
+    return phases.product_phases(enriched_view(spark, folder), min_reviews)
