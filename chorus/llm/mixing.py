@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chorus.llm.frames import ROW, packed, unpacked
 from chorus.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -109,9 +110,11 @@ def mixture(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int
     passes = passes.withColumn("slots", F.ceil(F.col("pass_words") / block_words)) \
         .withColumn("first_slot", F.sum("slots").over(Window.orderBy(*SOURCE, "pass")) - F.col("slots")) \
         .withColumn("all_slots", F.sum("slots").over(Window.partitionBy()))
-    # In two steps, so that one source's slots are made by many tasks.
+    # In two steps, so that one source's slots are made by many tasks. Runs are small
+    # rows that grow a lot; without a number, they would be put together in one task.
+    parts = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = passes.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / shard_slots))).alias("run")) \
-        .repartition(*SOURCE, "pass", "run")
+        .repartition(parts, *SOURCE, "pass", "run")
     slots = runs.select("*", F.explode(F.sequence(
         F.col("run") * shard_slots, F.least(F.col("slots"), (F.col("run") + 1) * shard_slots) - 1)).alias("turn"))
     whole = F.floor(size / block_words)
@@ -148,22 +151,58 @@ def mixed_documents(docs: DataFrame, **mix) -> DataFrame:
     parts = taken_parts(placed, mixture(source_targets(sizes, **mix))) \
         .groupBy(F.col("doc_id").alias("taken_id"), "pass") \
         .agg(F.sort_array(F.collect_list(F.struct("part_from", "part_words"))).alias("parts"))
-    words = F.regexp_extract_all(F.col("text"), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    kept = F.flatten(F.transform("parts", lambda p: F.slice(
-        F.col("all_words"), p["part_from"].cast("int") + 1, p["part_words"].cast("int"))))
-    joined = docs.join(parts, F.col("doc_id") == F.col("taken_id")).withColumn("all_words", words)
-    return joined.select(*[F.array_join(kept, "").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    kept = F.flatten(F.transform("parts", lambda p: words_of(p["part_from"], p["part_words"])))
+    whole = docs.select(F.col("doc_id").alias("taken_id"), spaced_words().alias("all_words"), packed(docs))
+    taken = whole.join(parts, "taken_id").select(ROW, F.array_join(kept, "").alias("taken_text"))
+    return unpacked(taken, docs, {"text": F.col("taken_text")}).select(
+        *[F.col(f"`{c}`") for c in docs.columns])
+
+
+def spaced_words() -> Column:
+    """The words of a text, each with the white space before it."""
+    return F.regexp_extract_all(F.col("text"), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+
+
+def words_of(first: Column, count: Column) -> Column:
+    return F.slice(F.col("all_words"), first.cast("int") + 1, count.cast("int"))
+
+
+def mixed_blocks(docs: DataFrame, **mix) -> DataFrame:
+    """The blocks of the mix in their output slots: shard, slot, source, words and text.
+
+    A block's text joins the words that it takes of one or several documents by one
+    space each. Every slot up to the last holds one block. Documents are told apart by
+    their doc_id.
+    """
+    placed, sizes = located(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    place = F.struct("shard", "slot", (F.col("start") + F.col("part_from")).alias("at"), "part_from", "part_words")
+    parts = taken_parts(placed, mixture(source_targets(sizes, **mix))) \
+        .groupBy(F.col("doc_id").alias("taken_id")).agg(F.collect_list(place).alias("parts"))
+    words = F.regexp_extract_all(F.col("text"), F.lit(WORD), F.lit(0))
+    whole = docs.select(F.col("doc_id").alias("taken_id"), "source", words.alias("all_words"))
+    pieces = whole.join(parts, "taken_id").select("source", F.explode(F.transform("parts", lambda p: F.struct(
+        p["shard"].alias("shard"), p["slot"].alias("slot"), p["at"].alias("at"), p["part_words"].alias("words"),
+        F.array_join(words_of(p["part_from"], p["part_words"]), " ").alias("text")))).alias("p")).select("source", "p.*")
+    # A block has so many words at most.
+    return pieces.groupBy("shard", "slot").agg(
+        F.first("source").alias("source"), F.sum("words").alias("words"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "text"))), lambda p: p["text"]), " ").alias("text"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted."""
+    """How many words of each document the mix takes, repeats counted, in how many
+    blocks, and the first output shard and slot that has some."""
     docs = read_table(spark, folder, "documents").select(
         "doc_id", "source", word_count(F.col("text")).alias("size"))
     placed, sizes = located(docs)
     targets = source_targets(sizes)
     parts = taken_parts(placed, mixture(targets)) \
-        .groupBy(*SOURCE, "start").agg(F.sum("part_words").alias("part_words"))
+        .groupBy(*SOURCE, "start").agg(F.sum("part_words").alias("part_words"), F.count("*").alias("blocks"),
+                                       F.min(F.struct("shard", "slot")).alias("first"))
     # Documents without words share their start with the next one.
     found = placed.join(targets, SOURCE).join(parts, [*SOURCE, "start"], "left")
-    return found.select("doc_id", "size", "source_size", "target", F.when(
-        F.col("size") > 0, F.coalesce("part_words", F.lit(0))).otherwise(0).cast("long").alias("taken"))
+    own = lambda value, none: F.when(F.col("size") > 0, F.coalesce(value, none)).otherwise(none)
+    zero, nowhere = F.lit(0).cast("long"), F.lit(None).cast("long")
+    return found.select("doc_id", "size", "source_size", "target", own(F.col("part_words"), zero).alias("taken"),
+                        own(F.col("blocks"), zero).alias("blocks"), own(F.col("first.shard"), nowhere).alias("first_shard"),
+                        own(F.col("first.slot"), nowhere).alias("first_slot"))

@@ -48,6 +48,37 @@ def test_mixed_texts_hold_the_words_taken(spark):
     assert all(set(r.text.split()) <= set(original[r.doc_id]) for r in rows)
 
 
+def test_blocks_fill_every_slot(spark, monkeypatch):
+    rows = [r for r in odd_rows() if r[0] != 9]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA + ", parts string, shard int")
+    blocks = mixing.mixed_blocks(docs).collect()
+    assert sorted((r.shard, r.slot) for r in blocks) == [(0, i) for i in range(len(blocks))]
+    assert all(r.words == len(r.text.split()) <= mixing.BLOCK_WORDS for r in blocks)
+    streams, taken = {}, {}
+    for r in rows:
+        streams.setdefault(r[3], set()).update((r[1] or "").split())
+    for r in blocks:
+        assert set(r.text.split()) <= streams[r.source]
+        taken[r.source] = taken.get(r.source, 0) + r.words
+    placed, sizes = mixing.located(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
+    targets = {r.source_name or None: round(r.target) for r in mixing.source_targets(sizes).collect()}
+    assert taken == targets
+
+
+def test_columns_with_the_operators_own_names(spark):
+    rows = [(*r, "a", 2, "b", 3) for r in odd_rows()[:8]]
+    docs = spark.createDataFrame(rows, SCHEMA + ", parts string, pass int, all_words string, taken_id int")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(r)[4:] for r in mixed.collect()} == {("a", 2, "b", 3)}
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, None, None)]])
+def test_mix_of_tables_without_words(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert mixing.mixed_documents(docs).count() == mixing.mixed_blocks(docs).count() == 0
+
+
 @pytest.mark.parametrize("count", [1, 7, 200])
 def test_permutations_hit_each_place_once(spark, count):
     places = spark.range(count).select(mixing.shuffled(F.col("id"), F.lit(count), F.lit(5)).alias("place"))
