@@ -4,10 +4,13 @@ A text is cut into pre-tokens, and each pre-token's bytes are merged by the
 vocabulary's rules. Many pre-tokens are merged together: they lie behind one
 another in one array, and each pass applies every sequence's lowest-ranked pair
 at once. Sequences without a mergeable pair leave the array with their length.
+A very long sequence would take as many passes over itself as it has ranks. It is
+merged alone, with its pairs listed by rank, so that a pass visits only those it joins.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 from collections.abc import Iterator
@@ -26,6 +29,7 @@ PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 NO_RANK = np.int64(1) << 40
+LONG = 2048  # bytes from which a sequence is merged alone
 # Pre-tokens whose counts a worker remembers, and the longest of them.
 REMEMBERED, REMEMBERED_LENGTH = 400_000, 64
 
@@ -64,8 +68,60 @@ class MergeRules:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.ranks[at], NO_RANK)
 
+    def long_length(self, sequence: bytes) -> int:
+        """Number of symbols that one long byte string ends with."""
+        symbols = self.bytes[np.frombuffer(sequence, dtype=np.uint8)]
+        count = len(symbols)
+        after, before = np.arange(1, count + 1), np.arange(-1, count - 1)
+        ranks = np.full(count + 1, NO_RANK)  # of each symbol and the next; the last place stays free
+        listed: dict[int, list[np.ndarray]] = {}
+        waiting: list[int] = []
+
+        def rate(at: np.ndarray) -> None:
+            """List places under the rank that their pair has now."""
+            inner = at[after[at] < count]
+            ranks[at] = NO_RANK
+            ranks[inner] = self.rank(symbols[inner], symbols[after[inner]])
+            inner = inner[ranks[inner] < NO_RANK]
+            inner = inner[np.argsort(ranks[inner], kind="stable")]
+            opens = np.flatnonzero(np.diff(ranks[inner], prepend=-1))
+            for rank, places in zip(ranks[inner][opens].tolist(), np.split(inner, opens[1:])):
+                if rank not in listed:
+                    listed[rank] = []
+                    heapq.heappush(waiting, rank)
+                listed[rank].append(places)
+
+        rate(np.arange(count))
+        left = count
+        while waiting:
+            rank = heapq.heappop(waiting)
+            at = np.unique(np.concatenate(listed.pop(rank)))
+            at = at[ranks[at] == rank]
+            if not len(at):
+                continue
+            # Of overlapping pairs every second counts, as in merged_lengths.
+            opens = np.ones(len(at), dtype=bool)
+            opens[1:] = after[at[:-1]] != at[1:]
+            run = np.maximum.accumulate(np.where(opens, np.arange(len(at)), 0))
+            at = at[(np.arange(len(at)) - run) % 2 == 0]
+            gone = after[at]
+            symbols[at], ranks[gone] = self.joined[rank], NO_RANK
+            after[at] = after[gone]
+            inner = at[after[at] < count]
+            before[after[inner]] = inner
+            left -= len(at)
+            rate(np.unique(np.concatenate([at, before[at[before[at] >= 0]]])))
+        return left
+
     def merged_lengths(self, sequences: list[bytes]) -> np.ndarray:
         """Number of symbols that each non-empty byte string ends with."""
+        long = [len(s) >= LONG for s in sequences]
+        if any(long):
+            result = np.zeros(len(sequences), dtype=np.int64)
+            result[long] = [self.long_length(s) for s, alone in zip(sequences, long) if alone]
+            if not all(long):
+                result[~np.array(long)] = self.merged_lengths([s for s, alone in zip(sequences, long) if not alone])
+            return result
         lengths = np.array([len(s) for s in sequences], dtype=np.int64)
         result, rows = lengths.copy(), np.arange(len(sequences))
         symbols = self.bytes[np.frombuffer(b"".join(sequences), dtype=np.uint8)]

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import string
+import time
 from collections import Counter
 
 import pytest
@@ -24,6 +27,18 @@ def test_token_counts_equal_the_library(spark):
     assert got == {i: len(library.encode(t or "", add_special_tokens=False).tokens) for i, t in enumerate(texts)}
 
 
+def test_long_runs_are_merged_like_short_ones(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rules, library, draw = token_counts.MergeRules(path), Tokenizer.from_file(path), random.Random(2)
+    texts = ["".join(draw.choices(letters, k=3000)) for letters in ("ab", "aeinrst", string.ascii_letters)]
+    texts += ["a" * 2999, "ab" * 1600, "abcabd" * 500]
+    want = [len(library.encode(t, add_special_tokens=False).tokens) for t in texts]
+    assert rules.merged_lengths([t.encode() for t in [*texts, "word"]]).tolist() == [*want, 1]
+    start, million = time.monotonic(), "".join(draw.choices(string.ascii_lowercase, k=1_000_000))
+    found = rules.long_length(million.encode())
+    assert time.monotonic() - start < 30 and 300_000 < found < 1_000_000
+
+
 def plain_statistics(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
