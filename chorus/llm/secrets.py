@@ -1,7 +1,7 @@
 """Secrets in texts: candidates by form, and a random forest that sorts out the false ones.
 
-Any long run of key characters with a digit is a candidate. Most are numbers, names
-or identifiers. A forest learns from labelled findings which ones are secrets, by
+Any long run of key characters is a candidate, and so is whatever is assigned to a name
+for credentials, however short. Most are numbers, names or identifiers. A forest learns from labelled findings which ones are secrets, by
 their length, the changes between kinds of characters, the share that dictionary
 words cover, the path of the text and the words beside them.
 """
@@ -9,6 +9,7 @@ words cover, the path of the text and the words beside them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,10 @@ KEY_BYTES = np.zeros(256, dtype=bool)
 KEY_BYTES[0x30:0x3A] = KEY_BYTES[0x41:0x5B] = KEY_BYTES[0x61:0x7B] = True
 KEY_BYTES[[ord(c) for c in "+/_=-"]] = True
 LEAST_LENGTH = 16
+# A value that is assigned to a name for credentials.
+ASSIGNED = re.compile(rb"(?:passw(?:or)?d|passphrase|secret|token|credential|api[_-]?key|access[_-]?key|private[_-]?key)"
+                      rb"[\w-]{0,32}[\"']?[ \t]*[=:][ \t]*(?:\"([^\"\r\n]{1,400})|'([^'\r\n]{1,400})|([^\s\"',;]{1,400}))",
+                      re.IGNORECASE)
 BESIDE = 32  # bytes on either side in which neighbouring words are looked for
 WORD_GROUPS = 16  # neighbouring words are hashed to so many features
 FINDING = ("doc_id long, start long, end long, path string, candidate string, "
@@ -65,6 +70,27 @@ def common_words(docs: DataFrame, size: int = 5000) -> frozenset[str]:
     return frozenset(r["word"] for r in top.collect())
 
 
+def candidate_spans(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Text, start and end of each candidate. Of a value that is assigned to a name, the
+    whole value is taken, not the runs in it."""
+    runs = textblocks.words(data, bounds, KEY_BYTES, fold=False)
+    telling = np.concatenate([[0], np.cumsum(textblocks.ALPHANUMERIC[data])])
+    held = np.flatnonzero((runs.ends - runs.starts >= LEAST_LENGTH) & (telling[runs.ends] > telling[runs.starts]))
+    starts, ends = runs.starts[held], runs.ends[held]
+    texts = np.searchsorted(runs.first, held, side="right") - 1
+    for i in range(len(bounds) - 1):
+        own = slice(*np.searchsorted(texts, [i, i + 1]))
+        values = [m.span(m.lastindex) for m in ASSIGNED.finditer(data[bounds[i]:bounds[i + 1]].tobytes())]
+        values = [(a + int(bounds[i]), b + int(bounds[i])) for a, b in values]
+        begins = [a for a, _ in values]
+        for a, b in zip(starts[own].tolist(), ends[own].tolist()):
+            near = bisect_left(begins, b) - 1  # the last value that begins before the run ends
+            if near < 0 or values[near][1] <= a:
+                yield i, a, b
+        for a, b in values:
+            yield i, a, b
+
+
 def findings(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     """All candidates of documents (doc_id, text, path), with their byte positions.
 
@@ -73,12 +99,8 @@ def findings(docs: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textblocks.blocks(batches):
             data, bounds = textblocks.text_bytes(batch.column("text"))
-            digits = np.concatenate([[0], np.cumsum((data >= 0x30) & (data < 0x3A))])
-            runs = textblocks.words(data, bounds, KEY_BYTES)
-            held = np.flatnonzero((runs.ends - runs.starts >= LEAST_LENGTH) & (digits[runs.ends] > digits[runs.starts]))
-            texts = np.searchsorted(runs.first, held, side="right") - 1
             ids, paths, found = batch.column("doc_id").to_pylist(), batch.column("path").to_pylist(), []
-            for start, end, i in zip(runs.starts[held].tolist(), runs.ends[held].tolist(), texts.tolist()):
+            for i, start, end in candidate_spans(data, bounds):
                 part = lambda a, b: data[max(a, bounds[i]):min(b, bounds[i + 1])].tobytes().decode(errors="ignore")
                 candidate, before, after = part(start, end), part(start - BESIDE, start), part(end, end + BESIDE)
                 found.append({

@@ -59,3 +59,12 @@ def test_secrets_are_told_from_numbers(spark):
     rated = secrets.secrets(found.where("doc_id >= 40"), model).collect()
     assert len(rated) == 40 and all(r.is_secret == (r.end - r.start == 40) for r in rated)
     assert secrets.train_filter(found.limit(0)) is None
+
+
+def test_short_and_wordlike_secrets_are_candidates(spark):
+    # Made-up credentials.
+    texts = ['password = "hunter2"', "the api_key: abc.def!ghi, then", "secret='correct horse'", "x " + "Q" * 20 + " y",
+             "a token", "-" * 40, "my token =", "= elsewhere"]
+    docs = spark.createDataFrame([(i, t, "p") for i, t in enumerate(texts)], "doc_id long, text string, path string").coalesce(1)
+    found = {(r.doc_id, r.candidate) for r in secrets.findings(docs, frozenset()).collect()}
+    assert found == {(0, "hunter2"), (1, "abc.def!ghi"), (2, "correct horse"), (3, "Q" * 20)}
