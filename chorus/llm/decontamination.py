@@ -2,8 +2,10 @@
 
 Each task cuts its documents into shards of a few megabytes and sorts all word
 positions of a shard by the words that follow them. A binary search then finds
-every place where a benchmark passage occurs. Matches that continue each other
-are joined to the longest verbatim ones. Only the benchmark travels to the tasks.
+every place where a benchmark passage occurs; passages whose first words the shard
+does not have are left out before. Matches that continue each other are joined to the
+longest verbatim ones. Only the benchmark travels to the tasks. A large one is searched
+for in parts, whose results are put together.
 """
 
 from __future__ import annotations
@@ -17,11 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.llm import textblocks
+from chorus.llm.frames import ROW, kept, packed, unpacked
 from chorus.sources.tables import read_table
 
 WINDOW = 13
 HITS = ("struct<n_words:long,n_hit:long,items:array<string>,"
         "matches:array<struct<item_id:string,item_word:long,word:long,words:long>>>")
+OPENING = 3  # first words of a passage by which a shard can rule it out
+PART_BYTES = 256 << 20  # benchmark text that a worker holds at a time
 SEARCHED = 1 << 14  # benchmark suffixes that are searched for side by side
 
 
@@ -38,15 +43,21 @@ class Benchmark:
     item_ids: list
 
 
-def benchmark_index(items: DataFrame, window: int = WINDOW, most_bytes: int = 256 << 20) -> Benchmark:
-    """Prepare benchmark items (item_id, text) for the search.
+def benchmark_parts(items: DataFrame, window: int = WINDOW, most_bytes: int | None = None) -> Iterator[Benchmark]:
+    """Prepare benchmark items (item_id, text) for the search, in parts of about
+    ``most_bytes`` of text, since every worker holds a whole part."""
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, -(-size // (most_bytes or PART_BYTES)))
+    for part in range(parts):
+        yield benchmark_index(items if parts == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part),
+                              window)
 
-    A passage is ``window`` words in a row, or a whole shorter item. Every worker
-    holds the index, so benchmarks beyond ``most_bytes`` of text are refused; they
-    can be given in parts, one after the other.
+
+def benchmark_index(items: DataFrame, window: int = WINDOW) -> Benchmark:
+    """Prepare benchmark items (item_id, text) that a worker can hold at once.
+
+    A passage is ``window`` words in a row, or a whole shorter item.
     """
-    if (size := items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > most_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text, more than {most_bytes}; give it in parts")
     table = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).toArrow().combine_chunks()
     texts = table.column("text").combine_chunks() if table.num_rows else pa.array([], pa.string())
     words = textblocks.words(*textblocks.text_bytes(texts), textblocks.ALPHANUMERIC)
@@ -99,13 +110,17 @@ def shard_hits(words: textblocks.Words, benchmark: Benchmark, window: int) -> tu
     symbols[np.arange(len(texts)) + texts] = np.maximum(words.hashes, 1)
     order, where, which = suffix_array(symbols, window), [], []
     padded = np.concatenate([np.maximum(benchmark.hashes, 1), np.zeros(window, dtype=np.uint64)])
-    for at in range(0, len(benchmark.starts), SEARCHED):
-        lengths = benchmark.lengths[at:at + SEARCHED]
-        wanted = padded[benchmark.starts[at:at + SEARCHED, None] + np.arange(window)]
+    opening = min(OPENING, window)
+    possible = np.flatnonzero((benchmark.lengths < opening) | np.isin(
+        textblocks.chained(padded, opening)[benchmark.starts], textblocks.chained(symbols, opening)))
+    for at in range(0, len(possible), SEARCHED):
+        passages = possible[at:at + SEARCHED]
+        lengths = benchmark.lengths[passages]
+        wanted = padded[benchmark.starts[passages, None] + np.arange(window)]
         low = bound(symbols, order, wanted, lengths, after=False)
         counts = bound(symbols, order, wanted, lengths, after=True) - low
         places = order[np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)]
-        where.append(places), which.append(at + np.repeat(np.arange(len(counts)), counts))
+        where.append(places), which.append(np.repeat(passages, counts))
     if not where:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     where = np.concatenate(where)
@@ -170,18 +185,44 @@ def contaminated(hits: Column, share: int = 20) -> Column:
     return (hits["n_hit"] > 0) & (hits["n_hit"] * share >= hits["n_words"])
 
 
+def merged_hits(hits: Column, more: Column) -> Column:
+    """One result of two searches of a text for different parts of the benchmark."""
+    matches = F.concat(hits["matches"], more["matches"])
+    spans = F.array_sort(F.transform(matches, lambda m: F.struct(m["word"].alias("start"), (m["word"] + m["words"]).alias("end"))))
+    zero = F.lit(0).cast("long")
+    covered = F.aggregate(
+        spans, F.struct(zero.alias("end"), zero.alias("words")),
+        lambda s, m: F.struct(F.greatest(s["end"], m["end"]).alias("end"),
+                              (s["words"] + F.greatest(m["end"] - F.greatest(s["end"], m["start"]), zero)).alias("words")),
+        lambda s: s["words"])
+    return F.struct(hits["n_words"].alias("n_words"), covered.alias("n_hit"),
+                    F.array_sort(F.array_union(hits["items"], more["items"])).alias("items"), matches.alias("matches"))
+
+
+def with_hits(docs: DataFrame, items: DataFrame, most_bytes: int | None = None) -> DataFrame:
+    """Search documents (text) for all benchmark items: their columns as ``row``, and
+    ``hits`` as benchmark_hits gives them. Between two parts of a large benchmark, the
+    documents are written to the checkpoint folder."""
+    found = None
+    for index in benchmark_parts(items, most_bytes=most_bytes):
+        if found is None:
+            found = docs.select(packed(docs), benchmark_hits(F.col("text"), index).alias("hits"))
+        else:
+            both = kept(found).select(ROW, "hits", benchmark_hits(F.col(ROW)["text"], index).alias("more"))
+            found = both.select(ROW, merged_hits(F.col("hits"), F.col("more")).alias("hits"))
+    return found
+
+
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with their own columns."""
-    hits = docs.select(F.struct("*").alias("row"), benchmark_hits(F.col("text"), benchmark_index(items)).alias("hits"))
-    return hits.where(~contaminated(F.col("hits"))).select("row.*")
+    return unpacked(with_hits(docs, items).where(~contaminated(F.col("hits"))), docs)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How far each document consists of benchmark passages."""
-    index = benchmark_index(read_table(spark, folder, "benchmark"))
-    found = read_table(spark, folder, "documents").select("doc_id", benchmark_hits(F.col("text"), index).alias("hits"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     longest = F.coalesce(F.array_max(F.transform("hits.matches", lambda m: m["words"])), F.lit(0))
-    return found.select(
-        "doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
+    return with_hits(docs, read_table(spark, folder, "benchmark")).select(
+        F.col(ROW)["doc_id"].alias("doc_id"), "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
         contaminated(F.col("hits")).alias("contaminated"), longest.alias("longest_match"))

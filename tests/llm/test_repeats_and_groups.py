@@ -108,6 +108,39 @@ def test_benchmark_passages(spark):
     assert hits[20].n_hit == 0
 
 
-@pytest.mark.parametrize("operator", [near_duplicates.near_duplicates, repeats.without_repeats])
+def plain_contamination(text, items, window=13):
+    """Words, hit words and items of a text, by trying every window at every place."""
+    cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded(t))
+    words, hit, found = cut(text), set(), set()
+    for item_id, item in items:
+        own = cut(item)
+        size = min(len(own), window)
+        for passage in {tuple(own[i:i + size]) for i in range(len(own) - size + 1)} if own else ():
+            for at in range(len(words) - size + 1):
+                if tuple(words[at:at + size]) == passage:
+                    hit.update(range(at, at + size))
+                    found.add(str(item_id))
+    return len(words), len(hit), sorted(found)
+
+
+@pytest.mark.parametrize("most_bytes", [None, 400])
+def test_contamination_equals_a_search_of_every_place(spark, most_bytes):
+    rows = [r for r in odd_rows() if len(r[1] or "") < 10_000]
+    copied, other = prose(1, 120).split(), prose(20, 60).split()
+    items = [(1, " ".join(copied[10:40])), (2, " ".join(copied[30:70])), (3, "ONE"), (4, None), (5, ""),
+             (6, " ".join(other[:20]) + "; " + " ".join(copied[:14])), (7, "漢字 word"), (8, prose(99, 60)), (9, " ".join(other[5:12]))]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA + ", hits string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.with_hits(docs, benchmark, most_bytes).select("row.doc_id", "hits.*").collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found} == {r[0]: plain_contamination(r[1], items) for r in rows}
+    clean = decontamination.without_benchmark(docs, benchmark)
+    dirty = {r.doc_id for r in found if r.n_hit and 20 * r.n_hit >= r.n_words}
+    assert clean.columns == docs.columns and dirty
+    assert {r.doc_id for r in clean.collect()} == {r[0] for r in rows} - dirty
+
+
+@pytest.mark.parametrize("operator", [
+    near_duplicates.near_duplicates, repeats.without_repeats,
+    lambda docs: decontamination.without_benchmark(docs, docs.withColumn("item_id", decontamination.F.lit(1)))])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
