@@ -152,7 +152,7 @@ def mixed_documents(docs: DataFrame, **mix) -> DataFrame:
         .groupBy(F.col("doc_id").alias("taken_id"), "pass") \
         .agg(F.sort_array(F.collect_list(F.struct("part_from", "part_words"))).alias("parts"))
     kept = F.flatten(F.transform("parts", lambda p: words_of(p["part_from"], p["part_words"])))
-    whole = docs.select(F.col("doc_id").alias("taken_id"), spaced_words().alias("all_words"), packed(docs))
+    whole = docs.select(F.col("doc_id").alias("taken_id"), spaced_words().alias("all_words"), packed(docs.drop("text")))
     taken = whole.join(parts, "taken_id").select(ROW, F.array_join(kept, "").alias("taken_text"))
     return unpacked(taken, docs, {"text": F.col("taken_text")}).select(
         *[F.col(f"`{c}`") for c in docs.columns])
