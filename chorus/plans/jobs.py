@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from chorus.functions.dates import epoch_seconds_to_date, text_to_date, today_utc
 from chorus.functions.text import rating_value
 from chorus.operators import enriched as en
-from chorus.operators import evaluation, phases, phrases, quality, reports, themes, topk, windows
+from chorus.operators import (drivers, evaluation, phases, phrases, quality, reports, themes, topk, triage,
+                              windows)
 from chorus.operators.ordering import FILE_COL, ROW_COL
 from chorus.plans import dashboard
 from chorus.sources import exports
@@ -283,3 +284,20 @@ def calibrate_confidence_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_turning_points_job(spark: SparkSession, folder: str, min_reviews: int = 5) -> DataFrame:
     return phases.product_phases(enriched_view(spark, folder), min_reviews)
+
+
+def rating_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.rating_drivers(*raw_and_labels(spark, folder))
+
+
+def explain_topic_spikes_job(spark: SparkSession, folder: str, as_of: dt.date | None = None, k: int = 10) -> DataFrame:
+    return drivers.explain_topic_spikes(enriched_view(spark, folder), as_of or today_utc(), k)
+
+
+def route_tickets_job(spark: SparkSession, folder: str) -> DataFrame:
+    return triage.route_tickets(read_table(spark, folder, "support_tickets"), *raw_and_labels(spark, folder),
+                                read_table(spark, folder, "annotated_feedback"))
+
+
+def suspect_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    return triage.suspect_labels(*raw_and_labels(spark, folder), read_table(spark, folder, "annotated_feedback"))
