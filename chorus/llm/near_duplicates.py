@@ -33,7 +33,7 @@ SHARED = 3  # hash values that neighbours share at least
 DEPTH = 8  # hash values by which an order is sorted
 REACH = 2  # neighbours ahead that a document is compared with
 PERCENT = 75  # of their union that linked sets share at least
-COUNTERS = 1 << 18  # runs are counted by so many hash values, to tell common ones
+COUNTERS = 1 << 22  # runs are counted by so many hash values, to tell common ones
 MULTIPLIERS = textblocks.mixed(np.arange(1, ORDERS * SHARED + 1, dtype=np.uint64)) | np.uint64(1)
 
 
