@@ -6,10 +6,8 @@ every column as text.  Spark binds a CSV schema by position, so files are
 grouped by their header line and each group is scanned with its own
 schema; the groups are then combined by column name.
 
-File order: a ``multiLine`` CSV file is never split, so one task reads each
-file from start to end.  ``monotonically_increasing_id`` taken right at the
-scan therefore increases through each file, and subtracting the file's
-smallest id gives the record's index in its file.
+A file is read in parts by many tasks, so its size is no limit. ``_row``, a record's
+index in its file, does not depend on how the file was cut.
 """
 
 from __future__ import annotations
@@ -21,23 +19,24 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chorus.functions.text import na_to_null
 from chorus.operators.ordering import FILE_COL, ROW_COL
+from chorus.sources.records import read_records
 
 HEADERS_AT_ONCE = 16
+# For single records, whose line breaks all stand inside quotes.
 READ_OPTIONS = {
-    "header": "true",
     "multiLine": "true",
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
     "unescapedQuoteHandling": "RAISE_ERROR",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
 }
+FIRST_LINE = r"[^\r\n]+(\r\n?|\n)?"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -70,49 +69,36 @@ def list_csv_files(spark: SparkSession, path: str) -> FileListing:
     return FileListing(files=found)
 
 
-def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """Column names from a file's first line."""
+def read_header(spark: SparkSession, path: str) -> tuple[tuple[str, ...], str]:
+    """Column names from a file's first line, and how that line ends."""
     fs, hpath = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    reader = spark.sparkContext._jvm.java.util.Scanner(fs.open(hpath), "UTF-8")
     try:
-        line = reader.readLine() or ""
+        line = reader.findWithinHorizon(FIRST_LINE, 0) or ""
     finally:
         reader.close()
-    line = line.lstrip("﻿")
-    return tuple(next(pycsv.reader([line])))
+    text = line.rstrip("\r\n")
+    return tuple(next(pycsv.reader([text.lstrip("\ufeff")]))), line[len(text):]
 
 
-def group_by_header(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
-    groups: dict[tuple[str, ...], list[str]] = {}
+def group_by_header(spark: SparkSession, files: list[str]) -> dict[tuple[tuple[str, ...], str], list[str]]:
+    groups: dict[tuple[tuple[str, ...], str], list[str]] = {}
     with ThreadPool(HEADERS_AT_ONCE) as pool:
         for f, header in zip(files, pool.map(lambda path: read_header(spark, path), files)):
             groups.setdefault(header, []).append(f)
     return groups
 
 
-def open_quotes(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Whether each file has a quote without an end: file, ``_open``."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    return spark.read.text(files).groupBy(F.col("_metadata.file_path").alias(FILE_COL)) \
-        .agg((F.sum(quotes) % 2 == 1).alias("_open"))
-
-
-def _scan(spark: SparkSession, header: tuple[str, ...], files: list[str], by_arrival: bool) -> DataFrame:
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    df = spark.read.options(**READ_OPTIONS).schema(schema).csv(files)
-    tagged = df.select(*[F.col(f"`{c}`") for c in header],
-                       F.col("_metadata.file_path").alias(FILE_COL),
-                       F.unix_micros(F.col("_metadata.file_modification_time")).alias("_arrival"),
-                       F.monotonically_increasing_id().alias("_id"))
-    # One row per file: bounded by the file count, so it is broadcast and a
-    # file holding most of the rows never funnels into one join task.
-    first = tagged.groupBy(FILE_COL).agg(F.min("_id").alias("_first")).join(open_quotes(spark, files), FILE_COL)
-    unclosed = F.concat(FILE_COL, F.lit(": a quote is not closed"))
-    index = F.when(F.col("_open"), F.raise_error(unclosed).cast("long")).otherwise(F.col("_id") - F.col("_first"))
-    place = F.concat(F.lpad(F.col("_arrival").cast("string"), 20, "0"), F.lit(" "), FILE_COL) if by_arrival else F.col(FILE_COL)
-    return tagged.join(F.broadcast(first), FILE_COL).select(
-        *[na_to_null(F.col(f"`{c}`")).alias(c) for c in header], place.alias(FILE_COL), index.alias(ROW_COL))
+def _scan(spark: SparkSession, header: tuple[str, ...], line_end: str, files: list[str], by_arrival: bool) -> DataFrame:
+    if not header:
+        return spark.createDataFrame([], f"{FILE_COL} string, {ROW_COL} long")
+    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in header)
+    records = read_records(spark, files, line_end).filter(F.col("index") > 0)
+    arrival = F.lpad(F.col("arrival").cast("string"), 20, "0")
+    place = F.concat(arrival, F.lit(" "), "file") if by_arrival else F.col("file")
+    return records.select(F.from_csv("record", schema, READ_OPTIONS).alias("_cells"), place.alias(FILE_COL),
+                          (F.col("index") - 1).alias(ROW_COL)) \
+        .select(*[na_to_null(F.col(f"_cells.`{c}`")).alias(c) for c in header], FILE_COL, ROW_COL)
 
 
 def csv_scan(spark: SparkSession, files: list[str], by_arrival: bool = False) -> DataFrame:
@@ -123,7 +109,7 @@ def csv_scan(spark: SparkSession, files: list[str], by_arrival: bool = False) ->
     A file whose header lacks a column gets NULL in it. With ``by_arrival``, ``_file``
     begins with the file's time, so that files sort in the order in which they came.
     """
-    frames = [_scan(spark, header, group, by_arrival) for header, group in group_by_header(spark, files).items()]
+    frames = [_scan(spark, *header, group, by_arrival) for header, group in group_by_header(spark, files).items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
