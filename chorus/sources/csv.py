@@ -96,9 +96,10 @@ def _scan(spark: SparkSession, header: tuple[str, ...], line_end: str, files: li
     records = read_records(spark, files, line_end).filter(F.col("index") > 0)
     arrival = F.lpad(F.col("arrival").cast("string"), 20, "0")
     place = F.concat(arrival, F.lit(" "), "file") if by_arrival else F.col("file")
-    return records.select(F.from_csv("record", schema, READ_OPTIONS).alias("_cells"), place.alias(FILE_COL),
-                          (F.col("index") - 1).alias(ROW_COL)) \
-        .select(*[na_to_null(F.col(f"_cells.`{c}`")).alias(c) for c in header], FILE_COL, ROW_COL)
+    # Filters on cells stay above ``inline``; otherwise they would parse the record again for each cell.
+    cells = records.select(place.alias(FILE_COL), (F.col("index") - 1).alias(ROW_COL),
+                           F.inline(F.array(F.from_csv("record", schema, READ_OPTIONS))))
+    return cells.select(*[na_to_null(F.col(f"`{c}`")).alias(c) for c in header], FILE_COL, ROW_COL)
 
 
 def csv_scan(spark: SparkSession, files: list[str], by_arrival: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 
 import pytest
 
+from chorus.plans import ingest
 from chorus.sources import csv as csvsrc
 from chorus.sources import records
 
@@ -59,3 +60,11 @@ def test_a_record_may_be_longer_than_parts(spark, scratch_dir, small_parts, monk
     with open(path, "w") as f:
         f.write(f'Id,Text\n1,"{text}"\n2,"next"\n')
     assert [(r._row, r.Text) for r in csvsrc.csv_scan(spark, [path]).orderBy("_row").collect()] == [(0, text), (1, "next")]
+
+
+def test_rule_checks_parse_each_record_once(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "amazon_rules.csv")
+    made_up_file(path, 5, "\n", True, 1)
+    invalid = ingest.invalid_rows(ingest.multi_file_ingest(spark, path).rows)
+    plan = invalid._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("from_csv") + plan.count("csvtostructs") == 1
