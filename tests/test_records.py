@@ -68,3 +68,11 @@ def test_rule_checks_parse_each_record_once(spark, scratch_dir):
     invalid = ingest.invalid_rows(ingest.multi_file_ingest(spark, path).rows)
     plan = invalid._jdf.queryExecution().optimizedPlan().toString().lower()
     assert plan.count("from_csv") + plan.count("csvtostructs") == 1
+
+
+def test_folder_of_files_in_parts(spark, scratch_dir, small_parts):
+    want = {name: made_up_file(os.path.join(scratch_dir, name), 40, end, True, 3)
+            for name, end in (("amazon_a.csv", "\n"), ("amazon_b.csv", "\r\n"))}
+    batch = ingest.multi_file_ingest(spark, scratch_dir)
+    got = {(r.file_name, r.source_id): r.raw_text for r in batch.rows.collect()}
+    assert got == {(name, row[0]): row[1] or None for name, rows in want.items() for row in rows}
