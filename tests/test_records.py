@@ -76,3 +76,11 @@ def test_folder_of_files_in_parts(spark, scratch_dir, small_parts):
     batch = ingest.multi_file_ingest(spark, scratch_dir)
     got = {(r.file_name, r.source_id): r.raw_text for r in batch.rows.collect()}
     assert got == {(name, row[0]): row[1] or None for name, rows in want.items() for row in rows}
+
+
+def test_cap_counts_records_through_all_parts(spark, scratch_dir, small_parts):
+    paths = [os.path.join(scratch_dir, f"amazon_{k}.csv") for k in range(2)]
+    for k, path in enumerate(paths):
+        made_up_file(path, 20 + 20 * k, "\n", True, k)
+    kept = csvsrc.cap_rows(csvsrc.csv_scan(spark, paths), 30).orderBy("_file", "_row").collect()
+    assert [(r._row, r.Id) for r in kept] == [(i, str(i)) for n in (20, 30) for i in range(n)]
