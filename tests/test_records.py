@@ -12,6 +12,8 @@ import pytest
 from chorus.plans import ingest
 from chorus.sources import csv as csvsrc
 from chorus.sources import records
+from chorus.sources.store import FeedbackStore
+from chorus.streaming import ingest as stream_ingest
 
 PIECES = ["plain", "", ' with ""quotes""', "a\nb", "\n\n", ",", "x" * 90, "é☃", '""', "\n,\n", "tail "]
 
@@ -84,3 +86,12 @@ def test_cap_counts_records_through_all_parts(spark, scratch_dir, small_parts):
         made_up_file(path, 20 + 20 * k, "\n", True, k)
     kept = csvsrc.cap_rows(csvsrc.csv_scan(spark, paths), 30).orderBy("_file", "_row").collect()
     assert [(r._row, r.Id) for r in kept] == [(i, str(i)) for n in (20, 30) for i in range(n)]
+
+
+def test_stream_stores_files_in_parts(spark, scratch_dir, small_parts):
+    landing, store = os.path.join(scratch_dir, "landing"), FeedbackStore.create(spark, os.path.join(scratch_dir, "store"))
+    os.makedirs(landing)
+    want = made_up_file(os.path.join(landing, "amazon_1.csv"), 30, "\n", True, 5)
+    stream_ingest.stream_ingest_exports(spark, landing, store, os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+    got = {r.source_id: r.raw_text for r in store.raw().collect()}
+    assert got == {row[0]: row[1] for row in want if row[1].strip()}
