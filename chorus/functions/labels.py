@@ -152,15 +152,14 @@ def with_polarity(df: DataFrame) -> DataFrame:
     """Add ``_polarity``: normalised lexicon score in (-1, 1), NULL when no
     term matches.  Needs ``with_tokens``."""
     lexicon = _map_literal({**POSITIVE_WORDS, **NEGATIVE_WORDS})
-    negators = F.array(*[F.lit(n) for n in NEGATORS])
     toks = F.col("_toks")
     flags = df.withColumn("_negated", F.zip_with(
         _shifted(toks, 1), _shifted(toks, 2),
-        lambda a, b: F.coalesce(F.array_contains(negators, a), F.lit(False))
-        | F.coalesce(F.array_contains(negators, b), F.lit(False))))
+        lambda a, b: F.coalesce(a.isin(*NEGATORS), F.lit(False)) | F.coalesce(b.isin(*NEGATORS), F.lit(False))))
+    # A lookup goes through the whole map, so only words that are in it are looked up.
     weighted = flags.withColumn("_weights", F.zip_with(
         "_toks", "_negated",
-        lambda w, neg: F.coalesce(F.try_element_at(lexicon, w), F.lit(0.0))
+        lambda w, neg: F.when(w.isin(*POSITIVE_WORDS, *NEGATIVE_WORDS), F.try_element_at(lexicon, w)).otherwise(F.lit(0.0))
         * F.when(neg, F.lit(-1.0)).otherwise(F.lit(1.0))))
     summed = weighted.withColumns({
         "_total": F.aggregate("_weights", F.lit(0.0), lambda acc, x: acc + x) + F.col("_marks"),
@@ -217,9 +216,8 @@ def with_keywords(df: DataFrame) -> DataFrame:
     """Add ``extracted_keywords``: up to 5 most frequent non-stop words of
     3+ letters, ties alphabetical.  Sorting the words and measuring runs of
     equal words keeps it O(n log n) per text.  Needs ``with_tokens``."""
-    stop = F.array(*[F.lit(x) for x in sorted(set(STOP_WORDS))])
     kept = df.withColumn("_sorted", F.array_sort(F.filter(
-        "_toks", lambda w: (F.length(w) >= MIN_KEYWORD_CHARS) & ~F.array_contains(stop, w))))
+        "_toks", lambda w: (F.length(w) >= MIN_KEYWORD_CHARS) & ~w.isin(*STOP_WORDS))))
     s = F.col("_sorted")
     n = F.size(s)
     marked = kept.withColumn("_starts", F.zip_with(

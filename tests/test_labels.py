@@ -115,3 +115,10 @@ def test_enrich_with_model_skips_and_errors(spark, tiny_dir, scratch_dir):
 
     _, done2, failed2 = enrich.enrich_with_model(store, broken, "broken", NOW + dt.timedelta(1))
     assert done2 == 0 and failed2 == len(pending) - rated
+
+
+def test_word_lists_are_looked_up_by_hash(spark):
+    # A made-up text; the lists of stop words, negators and weighted words are sets in the plan.
+    df = spark.range(1).selectExpr("concat('not good at all ', id) AS raw_text")
+    marked = lb.with_keywords(lb.with_polarity(lb.with_tokens(df)))
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count(" INSET ") >= 4
