@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from chorus.session import build_session
+from folders import data_root
 
 TABLES = (
     "raw_feedback", "processed_feedback", "amazon_reviews", "airline_tweets",
@@ -17,10 +18,6 @@ TABLES = (
 )
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def sf_dir() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chorus.operators import evaluation, phrases, themes
 from chorus.sources.tables import read_table
-from conftest import data_root
+from folders import data_root
 
 DAY = dt.date(2025, 6, 18)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chorus.operators import drivers
 from chorus.operators.enriched import feedback_enriched
 from chorus.sources.tables import raw_and_labels
-from conftest import data_root
+from folders import data_root
 
 DAY = dt.date(2025, 6, 18)
 

@@ -18,7 +18,7 @@ from chorus.sources.profiles import PROFILES
 from chorus.sources.store import FeedbackStore
 from chorus.streaming import enrich as stream_enrich
 from chorus.streaming import ingest as stream_ingest
-from conftest import data_root
+from folders import data_root
 
 NOW = dt.datetime(2025, 6, 24, 2, 0)
 

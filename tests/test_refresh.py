@@ -13,7 +13,7 @@ from chorus.operators.enriched import feedback_enriched
 from chorus.plans import snapshots, store_jobs
 from chorus.sources.tables import raw_and_labels
 from chorus.streaming import trend
-from conftest import data_root
+from folders import data_root
 
 LAST, NOW, LATER = (dt.datetime(2025, 6, day) for day in (16, 24, 25))
 VALUES = ("week_start", "source", "total_feedback", "positive_count", "neutral_count", "negative_count", "positive_pct",

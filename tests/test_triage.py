@@ -9,7 +9,7 @@ from collections import defaultdict
 from chorus.operators import evaluation, triage
 from chorus.schemas import TOPICS
 from chorus.sources.tables import raw_and_labels, read_table
-from conftest import data_root
+from folders import data_root
 
 URGENCY = {"Critical": 0, "High": 1, "Medium": 2, "Low": 3, None: 4}
 

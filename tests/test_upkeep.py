@@ -13,7 +13,7 @@ from chorus.operators import quality
 from chorus.plans import enrich, store_jobs, upkeep
 from chorus.schemas import SENTIMENTS, TOPICS
 from chorus.sources.tables import raw_and_labels
-from conftest import data_root
+from folders import data_root
 
 NOW = dt.datetime(2025, 6, 24, 2, 0)
 LATER = dt.datetime(2025, 6, 25, 2, 0)
